@@ -7,6 +7,8 @@ checks the results with data-quality and reconciliation rules.
 """
 
 from rosterflow.config import ModelConfig
-from rosterflow.plans.model import RosterModel
+from rosterflow.plans import catalog as _catalog
+from rosterflow.plans.model import DATASETS, RosterModel
 
-__all__ = ["ModelConfig", "RosterModel"]
+__all__ = ["DATASETS", "ModelConfig", "RosterModel"]
+del _catalog

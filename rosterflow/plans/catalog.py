@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from rosterflow.plans import admission, company, points
+from rosterflow.plans import (
+    admission,
+    company,
+    dimensions,
+    movements,
+    people,
+    points,
+    quality,
+    registry,
+    reports,
+    services,
+    validation,
+)
 from rosterflow.plans.model import RosterModel, dataset
 
 
@@ -59,3 +71,338 @@ def _company_monthly(m: RosterModel):
 @dataset("company_monthly_trend")
 def _company_monthly_trend(m: RosterModel):
     return company.company_monthly_trend(m.get("company_monthly"))
+
+
+@dataset("chain_weekly")
+def _chain_weekly(m: RosterModel):
+    return dimensions.chain_weekly(m.get("points_weekly"), m.get("normalize_roster"))
+
+
+@dataset("client_weekly")
+def _client_weekly(m: RosterModel):
+    return dimensions.client_weekly(m.get("points_weekly"), m.get("normalize_roster"))
+
+
+@dataset("chain_client_weekly")
+def _chain_client_weekly(m: RosterModel):
+    return dimensions.chain_client_weekly(m.get("points_weekly"))
+
+
+@dataset("region_weekly")
+def _region_weekly(m: RosterModel):
+    return dimensions.region_weekly(m.get("points_weekly"))
+
+
+@dataset("region_modality_weekly")
+def _region_modality_weekly(m: RosterModel):
+    return dimensions.region_modality_weekly(m.get("point_modality_weekly"),
+                                             m.get("normalize_roster"))
+
+
+@dataset("region_capacity")
+def _region_capacity(m: RosterModel):
+    return dimensions.region_capacity(m.get("region_weekly"), m.get("region_modality_weekly"),
+                                      m.get("normalize_roster"), m.config)
+
+
+@dataset("chain_monthly")
+def _chain_monthly(m: RosterModel):
+    return dimensions.chain_monthly(m.get("chain_weekly"), m.get("period_calendar"), m.config)
+
+
+@dataset("region_monthly")
+def _region_monthly(m: RosterModel):
+    return dimensions.region_monthly(m.get("region_capacity"), m.get("period_calendar"),
+                                     m.config)
+
+
+@dataset("person_weekly")
+def _person_weekly(m: RosterModel):
+    return people.person_weekly(m.get("assignments_weekly"))
+
+
+@dataset("modality_weekly")
+def _modality_weekly(m: RosterModel):
+    return people.modality_weekly(m.get("point_modality_weekly"), m.get("normalize_roster"))
+
+
+@dataset("modality_trend")
+def _modality_trend(m: RosterModel):
+    return people.modality_trend(m.get("modality_weekly"))
+
+
+@dataset("modality_monthly")
+def _modality_monthly(m: RosterModel):
+    return people.modality_monthly(m.get("modality_weekly"), m.get("period_calendar"), m.config)
+
+
+@dataset("capacity_monthly")
+def _capacity_monthly(m: RosterModel):
+    return people.capacity_monthly(m.get("company_monthly"), m.get("modality_monthly"))
+
+
+@dataset("point_movements")
+def _point_movements(m: RosterModel):
+    return movements.point_movements(m.get("points_weekly"), m.get("period_calendar"), m.config)
+
+
+@dataset("growth_components")
+def _growth_components(m: RosterModel):
+    return movements.growth_components(m.get("point_movements"))
+
+
+@dataset("growth_bridge")
+def _growth_bridge(m: RosterModel):
+    return movements.growth_bridge(m.get("company_trend"), m.get("growth_components"), m.config)
+
+
+@dataset("person_movements")
+def _person_movements(m: RosterModel):
+    return movements.person_movements(m.get("person_weekly"), m.get("period_calendar"),
+                                      m.config)
+
+
+@dataset("assignment_movements")
+def _assignment_movements(m: RosterModel):
+    return movements.assignment_movements(m.get("assignments_weekly"), m.get("period_calendar"),
+                                          m.config)
+
+
+@dataset("store_states")
+def _store_states(m: RosterModel):
+    return registry.store_states(m.get("normalize_roster"))
+
+
+@dataset("store_registry")
+def _store_registry(m: RosterModel):
+    return registry.store_registry(m.get("normalize_roster"), m.get("points_weekly"))
+
+
+@dataset("store_changes")
+def _store_changes(m: RosterModel):
+    return registry.store_changes(m.get("store_registry"))
+
+
+@dataset("store_state_summary")
+def _store_state_summary(m: RosterModel):
+    return registry.store_state_summary(m.get("store_registry"))
+
+
+@dataset("service_weekly")
+def _service_weekly(m: RosterModel):
+    return services.service_weekly(m.get("service_points"), m.get("normalize_roster"), m.config)
+
+
+@dataset("service_region_capacity")
+def _service_region_capacity(m: RosterModel):
+    return services.service_region_capacity(m.get("service_points"),
+                                            m.get("region_modality_weekly"),
+                                            m.get("normalize_roster"))
+
+
+@dataset("service_monthly")
+def _service_monthly(m: RosterModel):
+    return services.service_monthly(m.get("service_weekly"), m.get("period_calendar"), m.config)
+
+
+@dataset("service_mix_monthly")
+def _service_mix_monthly(m: RosterModel):
+    return services.service_mix_monthly(m.get("service_monthly"), m.get("modality_monthly"))
+
+
+@dataset("executive_snapshot")
+def _executive_snapshot(m: RosterModel):
+    return services.executive_snapshot(m.get("period_calendar"), m.get("company_weekly"),
+                                       m.get("chain_weekly"), m.get("modality_weekly"),
+                                       m.get("region_weekly"))
+
+
+@dataset("service_snapshot")
+def _service_snapshot(m: RosterModel):
+    return services.service_snapshot(m.get("period_calendar"), m.get("executive_snapshot"),
+                                     m.get("service_weekly"), m.get("modality_weekly"))
+
+
+# -- quality --------------------------------------------------------------------------------
+
+@dataset("roster_check_counts")
+def _roster_check_counts(m: RosterModel):
+    return quality.roster_check_counts(m.get("normalize_roster"))
+
+
+@dataset("point_check_counts")
+def _point_check_counts(m: RosterModel):
+    return quality.point_check_counts(m.get("points_weekly"))
+
+
+@dataset("qa_load_issues")
+def _qa_load_issues(m: RosterModel):
+    return quality.qa_load_issues(m.inputs.issues, m.get("valid_sources"), m.config)
+
+
+@dataset("qa_source_files")
+def _qa_source_files(m: RosterModel):
+    return quality.qa_source_files(m.get("period_calendar"))
+
+
+@dataset("qa_raw_rows")
+def _qa_raw_rows(m: RosterModel):
+    return quality.qa_raw_rows(m.get("roster_check_counts"))
+
+
+@dataset("qa_missing_keys")
+def _qa_missing_keys(m: RosterModel):
+    return quality.qa_missing_keys(m.get("roster_check_counts"))
+
+
+@dataset("qa_bad_frequency")
+def _qa_bad_frequency(m: RosterModel):
+    return quality.qa_bad_frequency(m.get("roster_check_counts"))
+
+
+@dataset("qa_duplicate_rows")
+def _qa_duplicate_rows(m: RosterModel):
+    return quality.qa_duplicate_rows(m.get("normalize_roster"))
+
+
+@dataset("qa_repeated_points")
+def _qa_repeated_points(m: RosterModel):
+    return quality.qa_repeated_points(m.get("point_check_counts"))
+
+
+@dataset("qa_conflicting_frequency")
+def _qa_conflicting_frequency(m: RosterModel):
+    return quality.qa_conflicting_frequency(m.get("point_check_counts"))
+
+
+@dataset("qa_unclassified")
+def _qa_unclassified(m: RosterModel):
+    return quality.qa_unclassified(m.get("roster_check_counts"))
+
+
+@dataset("qa_bridge_mismatch")
+def _qa_bridge_mismatch(m: RosterModel):
+    return quality.qa_bridge_mismatch(m.get("growth_bridge"))
+
+
+QUALITY_CHECKS = [
+    "qa_load_issues", "qa_source_files", "qa_raw_rows", "qa_missing_keys", "qa_bad_frequency",
+    "qa_duplicate_rows", "qa_repeated_points", "qa_conflicting_frequency", "qa_unclassified",
+    "qa_bridge_mismatch",
+]
+
+
+@dataset("quality_report")
+def _quality_report(m: RosterModel):
+    return quality.quality_report(*[m.get(n) for n in QUALITY_CHECKS])
+
+
+@dataset("model_metadata")
+def _model_metadata(m: RosterModel):
+    return quality.model_metadata(m.inputs.manifest, m.get("valid_sources"),
+                                  m.get("period_calendar"), m.get("quality_report"))
+
+
+# -- reconciliation -------------------------------------------------------------------------
+
+@dataset("check_unique")
+def _check_unique(m: RosterModel):
+    return validation.unique_keys(m.get("points_weekly"), m.get("region_weekly"))
+
+
+@dataset("check_totals")
+def _check_totals(m: RosterModel):
+    return validation.totals(m.get("region_weekly"), m.get("company_weekly"),
+                             m.get("service_region_capacity"), m.get("service_weekly"),
+                             m.config)
+
+
+@dataset("check_shares")
+def _check_shares(m: RosterModel):
+    return validation.shares(m.get("region_weekly"), m.get("modality_monthly"), m.config)
+
+
+@dataset("check_service_bound")
+def _check_service_bound(m: RosterModel):
+    return validation.service_bound(m.get("service_weekly"), m.get("modality_weekly"), m.config)
+
+
+@dataset("check_composition")
+def _check_composition(m: RosterModel):
+    return validation.composition(m.get("service_mix_monthly"), m.config)
+
+
+@dataset("model_validation")
+def _model_validation(m: RosterModel):
+    return validation.model_validation(
+        m.get("quality_report"), m.get("growth_bridge"), m.get("period_calendar"),
+        m.get("points_weekly"), m.get("region_weekly"), m.get("company_weekly"),
+        m.get("modality_monthly"), m.get("capacity_monthly"), m.config)
+
+
+# -- reports of the latest period -----------------------------------------------------------
+
+@dataset("report_periods")
+def _report_periods(m: RosterModel):
+    return reports.report_periods(m.get("period_calendar"))
+
+
+@dataset("report_chains")
+def _report_chains(m: RosterModel):
+    return reports.report_chains(m.get("chain_weekly"), m.get("period_calendar"))
+
+
+@dataset("report_clients")
+def _report_clients(m: RosterModel):
+    return reports.report_clients(m.get("client_weekly"), m.get("period_calendar"))
+
+
+@dataset("report_modalities")
+def _report_modalities(m: RosterModel):
+    return reports.report_modalities(m.get("modality_weekly"), m.get("period_calendar"))
+
+
+@dataset("report_service_mix")
+def _report_service_mix(m: RosterModel):
+    return reports.report_service_mix(m.get("modality_weekly"), m.get("period_calendar"))
+
+
+@dataset("report_quality")
+def _report_quality(m: RosterModel):
+    return reports.report_quality(m.get("quality_report"), m.get("period_calendar"))
+
+
+@dataset("report_snapshot")
+def _report_snapshot(m: RosterModel):
+    return reports.report_snapshot(m.get("service_snapshot"))
+
+
+@dataset("top_k")
+def _top_k(m: RosterModel):
+    return reports.top_k(m.get("client_weekly"), m.get("period_calendar"), "client",
+                         k=m.config.top_k)
+
+
+@dataset("top_n_with_others")
+def _top_n_with_others(m: RosterModel):
+    return reports.top_n_with_others(m.get("region_weekly"), m.get("period_calendar"),
+                                     n=m.config.top_regions)
+
+
+@dataset("route_pressure")
+def _route_pressure(m: RosterModel):
+    return reports.route_pressure(m.get("service_region_capacity"), m.get("period_calendar"),
+                                  min_routes=m.config.min_routes)
+
+
+@dataset("first_to_last_change")
+def _first_to_last_change(m: RosterModel):
+    return reports.first_to_last_change(m.get("capacity_monthly"), m.get("service_mix_monthly"))
+
+
+@dataset("operational_facts")
+def _operational_facts(m: RosterModel):
+    return reports.operational_facts(
+        m.get("period_calendar"), m.get("chain_weekly"), m.get("region_weekly"),
+        m.get("service_weekly"), m.get("modality_weekly"), m.get("executive_snapshot"),
+        m.get("route_pressure"), m.get("first_to_last_change"))
