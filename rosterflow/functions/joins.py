@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1`` rows, once
+    per DataFrame object: the answer is kept on the object for later joins."""
+    known = getattr(df, "_bounded_rows", None)
+    if known is not None and known[0] == max_rows:
+        return known[1]
+    answer = df.limit(max_rows + 1).count() <= max_rows
+    df._bounded_rows = (max_rows, answer)
+    return answer
 
 
 def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",

@@ -10,6 +10,7 @@ published is touched until the gate passes; publishing is one append to the publ
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,60 +19,75 @@ from rosterflow.plans.model import RosterModel
 from rosterflow.plans.validation import assert_valid
 from rosterflow.sources import sinks
 
-# Point-level datasets: large, written partitioned by period with their row keys.
-PERIOD_PARTITIONED = {
-    "normalize_roster": ["source_path", "source_row_excel"],
-    "points_weekly": ["chain", "store_code", "client"],
-    "point_modality_weekly": ["chain", "store_code", "client"],
-    "assignments_weekly": ["person", "chain", "store_code"],
-    "service_points": ["chain", "store_code", "client"],
-    "point_movements": ["chain", "store_code", "client"],
-    "assignment_movements": ["person", "chain", "store_code"],
-    "store_registry": ["chain", "store_code"],
-    "store_changes": ["chain", "store_code"],
-    "person_weekly": ["person"],
-    "person_movements": ["person"],
-    "chain_client_weekly": ["chain", "client"],
-    "client_weekly": ["client"],
+# The cleaned rows are written in folders by period; other point-level datasets are written
+# sorted by period so that reads of one period prune by row-group statistics.
+PERIOD_FOLDERS = {"normalize_roster"}
+PERIOD_SORTED = {
+    "points_weekly", "point_modality_weekly", "assignments_weekly", "service_points",
+    "point_movements", "assignment_movements", "store_registry", "store_changes",
+    "person_weekly", "person_movements", "chain_client_weekly", "client_weekly",
 }
 
-# Published datasets in build order (each one's inputs come earlier).
-PUBLISHED = [
-    "valid_sources", "normalize_roster", "period_calendar", "points_weekly",
-    "point_modality_weekly", "assignments_weekly", "service_points",
-    "company_weekly", "company_trend", "company_monthly", "company_monthly_trend",
-    "chain_weekly", "client_weekly", "chain_client_weekly", "region_weekly",
-    "region_modality_weekly", "region_capacity", "chain_monthly", "region_monthly",
-    "person_weekly", "modality_weekly", "modality_trend", "modality_monthly", "capacity_monthly",
-    "point_movements", "growth_components", "growth_bridge", "person_movements",
-    "assignment_movements", "store_states", "store_registry", "store_changes",
-    "store_state_summary", "service_weekly", "service_region_capacity", "service_monthly",
-    "service_mix_monthly", "executive_snapshot", "service_snapshot",
-    "qa_load_issues", "qa_source_files", "qa_raw_rows", "qa_missing_keys", "qa_bad_frequency",
-    "qa_duplicate_rows", "qa_repeated_points", "qa_conflicting_frequency", "qa_unclassified",
-    "qa_bridge_mismatch", "quality_report", "model_metadata",
+# Published datasets in build stages: every dataset reads only datasets of earlier stages, so
+# the datasets of one stage are independent Spark jobs that may run at the same time.
+STAGES = [
+    ["valid_sources"],
+    ["normalize_roster", "period_calendar", "qa_load_issues"],
+    ["points_weekly", "point_modality_weekly", "assignments_weekly", "store_states",
+     "qa_source_files", "qa_raw_rows", "qa_missing_keys", "qa_bad_frequency",
+     "qa_duplicate_rows", "qa_unclassified"],
+    ["service_points", "company_weekly", "chain_weekly", "client_weekly", "chain_client_weekly",
+     "region_weekly", "region_modality_weekly", "person_weekly", "modality_weekly",
+     "point_movements", "assignment_movements", "store_registry", "qa_repeated_points",
+     "qa_conflicting_frequency"],
+    ["company_trend", "company_monthly", "region_capacity", "chain_monthly", "modality_trend",
+     "modality_monthly", "person_movements", "growth_components", "store_changes",
+     "store_state_summary", "service_weekly", "service_region_capacity",
+     "executive_snapshot"],
+    ["company_monthly_trend", "capacity_monthly", "region_monthly", "growth_bridge",
+     "service_monthly"],
+    ["service_mix_monthly", "service_snapshot", "qa_bridge_mismatch"],
+    ["quality_report"],
+    ["model_metadata"],
 ]
+PUBLISHED = [name for stage in STAGES for name in stage]
 
 RESULT_SCHEMA = StructType([StructField("dataset", StringType(), False),
                             StructField("row_count", LongType(), False)])
 
 
-def build_datasets(model: RosterModel, run_root: str,
-                   names: list[str] | None = None) -> list[tuple[str, str, int]]:
+def _write_one(model: RosterModel, name: str, run_root: str) -> tuple[str, str, int]:
+    path = f"{run_root}/{name}"
+    df = model.get(name)
+    if name in PERIOD_FOLDERS:
+        sinks.write_by_period(df, path)
+    elif name in PERIOD_SORTED:
+        sinks.write_sorted_by_period(df, path)
+    else:
+        sinks.write_table(df, path)
+    copy = model.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    model.replace(name, copy)
+    return name, path, copy.count()
+
+
+def build_datasets(model: RosterModel, run_root: str, names: list[str] | None = None,
+                   parallel_jobs: int = 4) -> list[tuple[str, str, int]]:
     """Write each dataset under ``run_root`` and swap the model's copy for the written one.
-    Returns (name, path, row count) per dataset."""
-    spark = model.spark
+
+    Stages run in order; the datasets inside a stage are submitted as concurrent Spark jobs
+    (up to ``parallel_jobs``), which keeps the cluster busy while small jobs wait on their
+    driver-side planning. Returns (name, path, row count) per dataset."""
+    wanted = set(names or PUBLISHED)
     written = []
-    for name in names or PUBLISHED:
-        path = f"{run_root}/{name}"
-        df = model.get(name)
-        if name in PERIOD_PARTITIONED:
-            sinks.write_by_period(df, path, PERIOD_PARTITIONED[name])
-        else:
-            sinks.write_table(df, path)
-        copy = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        model.replace(name, copy)
-        written.append((name, path, copy.count()))
+    for stage in STAGES:
+        todo = [n for n in stage if n in wanted]
+        if not todo:
+            continue
+        if parallel_jobs <= 1 or len(todo) == 1:
+            written.extend(_write_one(model, n, run_root) for n in todo)
+            continue
+        with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(todo))) as pool:
+            written.extend(pool.map(lambda n: _write_one(model, n, run_root), todo))
     return written
 
 
@@ -103,4 +119,5 @@ def timed_rebuild(model: RosterModel, target: str) -> dict:
     if gate["passed"]:
         sinks.append_publication(spark, target, run_id, written)
     return {"build_sec": t1 - t0, "validate_sec": t2 - t1, "datasets": len(written),
-            "passed": bool(gate["passed"]), "gate": gate, "run_id": run_id}
+            "passed": bool(gate["passed"]), "gate": gate, "run_id": run_id,
+            "written": written}

@@ -39,14 +39,21 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_by_period(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Write a large weekly dataset partitioned by ``period_order``.
-
-    A range repartition on the period and the row keys gives each task a narrow slice of one
-    or two periods, so the file count stays near the task count and a large period is split
-    over many tasks instead of landing in one."""
-    (df.repartitionByRange("period_order", *keys)
-       .write.mode("errorifexists").partitionBy("period_order").parquet(path))
+def write_by_period(df: DataFrame, path: str) -> None:
+    """Write a large weekly dataset in folders by ``period_order``.
+
+    No shuffle is added: the roster is cleaned file by file and every weekly file belongs to
+    one period, so each task writes about one folder and the file count stays near the task
+    count, while a large period is still spread over many tasks."""
+    df.write.mode("errorifexists").partitionBy("period_order").parquet(path)
+
+
+def write_sorted_by_period(df: DataFrame, path: str) -> None:
+    """Write a point-level dataset as plain Parquet, each file sorted by ``period_order``.
+
+    Sorting within partitions needs no shuffle; the row-group statistics then let a filter on
+    one period skip the rest of every file, without a folder per period and task."""
+    df.sortWithinPartitions("period_order").write.mode("errorifexists").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
