@@ -108,7 +108,14 @@ check_totals = _dataset("check_totals")
 check_shares = _dataset("check_shares")
 check_service_bound = _dataset("check_service_bound")
 check_composition = _dataset("check_composition")
-model_validation = _dataset("model_validation")
+
+
+def model_validation(spark: SparkSession, location: str) -> DataFrame:
+    """The quality gate's seven counters and ``passed``; reading it fails when the gate
+    fails, with the counters in the error message."""
+    from rosterflow.plans.validation import enforce
+    return enforce(_model(spark, location).get("model_validation"))
+
 
 # Reports of the latest period.
 report_periods = _dataset("report_periods")
