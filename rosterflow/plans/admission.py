@@ -63,6 +63,18 @@ def valid_sources(manifest: DataFrame, config: ModelConfig = ModelConfig()) -> D
     )
 
 
+def dated_roster(roster: DataFrame) -> DataFrame:
+    """Cleaned rows that belong to a week, keyed by their own year, month and week.
+
+    Rows whose year, month or week is missing have no period order and are left out of every
+    weekly grain; they stay in the cleaned roster, where the row-level quality checks count
+    them. The label is rebuilt from the three numbers (``YYYY-MM-SW``), so a row with a blank
+    label still joins its week and one period never splits into two groups."""
+    label = F.format_string("%04d-%02d-S%d", "period_year", "period_month", "period_week")
+    return (roster.filter(F.col("period_order").isNotNull())
+            .withColumn("period_label", label))
+
+
 def classify_modality(route_upper, config: ModelConfig = ModelConfig()):
     """Modality of an upper-cased route: the first matching rule wins, otherwise N/A."""
     expr = None

@@ -28,6 +28,11 @@ def _normalize_roster(m: RosterModel):
     return admission.normalize_roster(m.inputs.raw, m.get("valid_sources"), m.config)
 
 
+@dataset("dated_roster")
+def _dated_roster(m: RosterModel):
+    return admission.dated_roster(m.get("normalize_roster"))
+
+
 @dataset("period_calendar")
 def _period_calendar(m: RosterModel):
     return admission.period_calendar(m.get("valid_sources"))
@@ -35,17 +40,17 @@ def _period_calendar(m: RosterModel):
 
 @dataset("points_weekly")
 def _points_weekly(m: RosterModel):
-    return points.points_weekly(m.get("normalize_roster"))
+    return points.points_weekly(m.get("dated_roster"))
 
 
 @dataset("point_modality_weekly")
 def _point_modality_weekly(m: RosterModel):
-    return points.point_modality_weekly(m.get("normalize_roster"))
+    return points.point_modality_weekly(m.get("dated_roster"))
 
 
 @dataset("assignments_weekly")
 def _assignments_weekly(m: RosterModel):
-    return points.assignments_weekly(m.get("normalize_roster"))
+    return points.assignments_weekly(m.get("dated_roster"))
 
 
 @dataset("service_points")
@@ -55,7 +60,7 @@ def _service_points(m: RosterModel):
 
 @dataset("company_weekly")
 def _company_weekly(m: RosterModel):
-    return company.company_weekly(m.get("points_weekly"), m.get("normalize_roster"))
+    return company.company_weekly(m.get("points_weekly"), m.get("dated_roster"))
 
 
 @dataset("company_trend")
@@ -75,12 +80,12 @@ def _company_monthly_trend(m: RosterModel):
 
 @dataset("chain_weekly")
 def _chain_weekly(m: RosterModel):
-    return dimensions.chain_weekly(m.get("points_weekly"), m.get("normalize_roster"))
+    return dimensions.chain_weekly(m.get("points_weekly"), m.get("dated_roster"))
 
 
 @dataset("client_weekly")
 def _client_weekly(m: RosterModel):
-    return dimensions.client_weekly(m.get("points_weekly"), m.get("normalize_roster"))
+    return dimensions.client_weekly(m.get("points_weekly"), m.get("dated_roster"))
 
 
 @dataset("chain_client_weekly")
@@ -96,13 +101,13 @@ def _region_weekly(m: RosterModel):
 @dataset("region_modality_weekly")
 def _region_modality_weekly(m: RosterModel):
     return dimensions.region_modality_weekly(m.get("point_modality_weekly"),
-                                             m.get("normalize_roster"))
+                                             m.get("dated_roster"))
 
 
 @dataset("region_capacity")
 def _region_capacity(m: RosterModel):
     return dimensions.region_capacity(m.get("region_weekly"), m.get("region_modality_weekly"),
-                                      m.get("normalize_roster"), m.config)
+                                      m.get("dated_roster"), m.config)
 
 
 @dataset("chain_monthly")
@@ -123,7 +128,7 @@ def _person_weekly(m: RosterModel):
 
 @dataset("modality_weekly")
 def _modality_weekly(m: RosterModel):
-    return people.modality_weekly(m.get("point_modality_weekly"), m.get("normalize_roster"))
+    return people.modality_weekly(m.get("point_modality_weekly"), m.get("dated_roster"))
 
 
 @dataset("modality_trend")
@@ -170,12 +175,12 @@ def _assignment_movements(m: RosterModel):
 
 @dataset("store_states")
 def _store_states(m: RosterModel):
-    return registry.store_states(m.get("normalize_roster"))
+    return registry.store_states(m.get("dated_roster"))
 
 
 @dataset("store_registry")
 def _store_registry(m: RosterModel):
-    return registry.store_registry(m.get("normalize_roster"), m.get("points_weekly"))
+    return registry.store_registry(m.get("dated_roster"), m.get("points_weekly"))
 
 
 @dataset("store_changes")
@@ -190,14 +195,14 @@ def _store_state_summary(m: RosterModel):
 
 @dataset("service_weekly")
 def _service_weekly(m: RosterModel):
-    return services.service_weekly(m.get("service_points"), m.get("normalize_roster"), m.config)
+    return services.service_weekly(m.get("service_points"), m.get("dated_roster"), m.config)
 
 
 @dataset("service_region_capacity")
 def _service_region_capacity(m: RosterModel):
     return services.service_region_capacity(m.get("service_points"),
                                             m.get("region_modality_weekly"),
-                                            m.get("normalize_roster"))
+                                            m.get("dated_roster"))
 
 
 @dataset("service_monthly")

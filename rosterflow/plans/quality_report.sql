@@ -1,3 +1 @@
-SELECT period_label, period_order, severity, check_name, affected_count,
-       CASE WHEN check_name IN (SELECT check_name FROM qa_load_issues) THEN NULL END AS detail
-FROM quality_report
+SELECT * FROM quality_report

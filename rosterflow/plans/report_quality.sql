@@ -1,3 +1,2 @@
-SELECT period_label, severity, check_name, affected_count,
-       CASE WHEN check_name IN (SELECT check_name FROM qa_load_issues) THEN NULL END AS detail
+SELECT period_label, severity, check_name, affected_count, detail
 FROM quality_report WHERE period_order = (SELECT period_order FROM latest)

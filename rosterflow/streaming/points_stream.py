@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rosterflow.config import ModelConfig
 from rosterflow.functions.columns import PERIOD, POINT
-from rosterflow.plans.admission import normalize_roster, valid_sources
+from rosterflow.plans.admission import dated_roster, normalize_roster, valid_sources
 from rosterflow.sources.schemas import SNAPSHOT_SCHEMA
 
 COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False),
@@ -35,7 +35,7 @@ STREAM_COLUMNS = [*PERIOD, *POINT, "frequency", "source_rows"]
 def streaming_points(raw_stream: DataFrame, manifest: DataFrame,
                      config: ModelConfig = ModelConfig()) -> DataFrame:
     """Streaming aggregation of cleaned rows to (period, point): max frequency, row count."""
-    roster = normalize_roster(raw_stream, valid_sources(manifest, config), config)
+    roster = dated_roster(normalize_roster(raw_stream, valid_sources(manifest, config), config))
     keyed = roster.filter(
         F.col("chain").isNotNull() & F.col("store_code").isNotNull()
         & F.col("client").isNotNull() & F.col("frequency").isNotNull()
