@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import config as C
 from rosterflow.functions.columns import is_in, pct
+from rosterflow.functions.joins import side_by_side
 
 
 def _severity_order():
@@ -179,8 +180,8 @@ def operational_facts(calendar: DataFrame, chains: DataFrame, regions: DataFrame
     def latest(df: DataFrame) -> DataFrame:
         return for_period(df, calendar, None)
 
-    top_chain = latest(chains).filter(F.col("rank") == 1).crossJoin(
-        snapshot.select("top2_chain_pct"))
+    top_chain = latest(chains).filter(F.col("rank") == 1).join(
+        snapshot.select("period_order", "top2_chain_pct"), "period_order", "left")
     facts = [
         _fact(top_chain, "top_chain", F.col("chain"),
               {"share_pct": F.col("share_pct"), "top2_share_pct": F.col("top2_chain_pct")}),
@@ -190,11 +191,14 @@ def operational_facts(calendar: DataFrame, chains: DataFrame, regions: DataFrame
                "volume_change_pct": F.col("volume_change_pct")}),
     ]
     mod = F.col("modality")
-    core = latest(services).filter(F.col("service") == C.CORE_SERVICE).crossJoin(
-        latest(modalities).agg(
+    core_people = latest(services).filter(F.col("service") == C.CORE_SERVICE).join(
+        latest(modalities).groupBy("period_order").agg(
             F.max(F.when(mod == C.MULTIMARCA, F.col("people"))).alias("_mm_people"),
-            F.max(F.when(mod == C.PITUTO, F.col("people"))).alias("_pi_people"))
-    ).crossJoin(change.select("mm_people_change"))
+            F.max(F.when(mod == C.PITUTO, F.col("people"))).alias("_pi_people")),
+        "period_order", "left",
+    ).select("service", "people", "_mm_people", "_pi_people")
+    # One core-service row of the latest period beside the one-row first-to-last change.
+    core = side_by_side(core_people, change.select("mm_people_change"), require="service")
     facts.append(_fact(core, "core_staffing", F.col("service"),
                        {"people": F.col("people"), "mm_people": F.col("_mm_people"),
                         "pi_people": F.col("_pi_people"),
