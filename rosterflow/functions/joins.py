@@ -43,3 +43,18 @@ def side_by_side(*frames: DataFrame, require: str | None = None) -> DataFrame:
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     row = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
     return row.filter(F.col(require).isNotNull()) if require else row
+
+
+def spread_coarse_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over the session's default parallelism when ``df`` has fewer partitions
+    than that (for example one large file written as a single row group, which Spark cannot
+    split): by hash of ``keys`` when given, so that a later write by those keys makes one file
+    per key value, else round-robin. A scan of many files already has far more splits than
+    cores and is left as is, so the large case adds no shuffle. A streaming DataFrame is
+    returned unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -14,7 +14,7 @@ from rosterflow.functions.columns import (
     parse_number,
     period_order,
 )
-from rosterflow.functions.joins import join_small
+from rosterflow.functions.joins import join_small, spread_coarse_scan
 from rosterflow.sources.schemas import DAY_COLUMNS
 
 VALID_SOURCE_COLUMNS = [
@@ -109,7 +109,8 @@ def normalize_roster(raw: DataFrame, sources: DataFrame,
     """
     admitted = sources.select("source_path")
     day_total = sum((F.coalesce(F.col(d), F.lit(0.0)) for d in DAY_COLUMNS), F.lit(0.0))
-    rows = raw.select(
+    # The cleaned rows are written by period, so a coarse scan is spread by period.
+    rows = spread_coarse_scan(raw, "period_year", "period_month", "period_week").select(
         "id", "source_path", "source_row_excel",
         "period_year", "period_month", "period_week", "period_label",
         *[clean_text(src).alias(dst) for dst, src in ROSTER_TEXT.items()],

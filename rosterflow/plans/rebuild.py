@@ -71,7 +71,7 @@ def _write_one(model: RosterModel, name: str, run_root: str) -> tuple[str, str,
 
 
 def build_datasets(model: RosterModel, run_root: str, names: list[str] | None = None,
-                   parallel_jobs: int = 4) -> list[tuple[str, str, int]]:
+                   parallel_jobs: int = 8) -> list[tuple[str, str, int]]:
     """Write each dataset under ``run_root`` and swap the model's copy for the written one.
 
     Stages run in order; the datasets inside a stage are submitted as concurrent Spark jobs
