@@ -1,0 +1,22 @@
+SELECT c.period_year, c.period_month, c.month_label,
+       c.period_label AS closing_period_label, c.period_order AS closing_period_order,
+       m.weeks_available, w.region, w.rank AS close_rank, w.share_pct AS close_share_pct,
+       round(w.structural_load / nullif(w.structural_routes, 0), 4) AS close_load_per_route,
+       round(w.points / nullif(w.present_people, 0), 4) AS close_points_per_person,
+       w.volume AS close_volume, round(m.mean_volume, 4) AS mean_volume,
+       w.stores AS close_stores, round(m.mean_stores, 4) AS mean_stores,
+       w.points AS close_points, round(m.mean_points, 4) AS mean_points,
+       w.clients AS close_clients, round(m.mean_clients, 4) AS mean_clients,
+       w.structural_routes AS close_structural_routes,
+       round(m.mean_structural_routes, 4) AS mean_structural_routes,
+       w.flexible_people AS close_flexible_people,
+       round(m.mean_flexible_people, 4) AS mean_flexible_people
+FROM period_calendar c
+JOIN region_capacity w ON w.period_order = c.period_order AND c.is_last_week_month = 1
+JOIN (
+    SELECT period_year, period_month, region, count(*) AS weeks_available,
+           avg(volume) AS mean_volume, avg(stores) AS mean_stores, avg(points) AS mean_points,
+           avg(clients) AS mean_clients, avg(structural_routes) AS mean_structural_routes,
+           avg(flexible_people) AS mean_flexible_people
+    FROM region_capacity GROUP BY ALL
+) m ON m.period_year = c.period_year AND m.period_month = c.period_month AND m.region = w.region
