@@ -121,6 +121,17 @@ def model_validation(spark: SparkSession, location: str) -> DataFrame:
 report_periods = _dataset("report_periods")
 report_chains = _dataset("report_chains")
 report_clients = _dataset("report_clients")
+report_metadata = _dataset("report_metadata")
+report_services = _dataset("report_services")
+report_regions = _dataset("report_regions")
+report_service_regions = _dataset("report_service_regions")
+report_region_capacity = _dataset("report_region_capacity")
+report_monthly_capacity = _dataset("report_monthly_capacity")
+report_monthly_services = _dataset("report_monthly_services")
+report_monthly_mix = _dataset("report_monthly_mix")
+report_monthly_modalities = _dataset("report_monthly_modalities")
+report_monthly_chains = _dataset("report_monthly_chains")
+report_monthly_regions = _dataset("report_monthly_regions")
 report_modalities = _dataset("report_modalities")
 report_service_mix = _dataset("report_service_mix")
 report_quality = _dataset("report_quality")

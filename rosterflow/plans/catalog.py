@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from rosterflow.plans import (
     admission,
     company,
@@ -382,6 +384,63 @@ def _report_snapshot(m: RosterModel):
     return reports.report_snapshot(m.get("service_snapshot"))
 
 
+@dataset("report_metadata")
+def _report_metadata(m: RosterModel):
+    return reports.report_metadata(m.get("model_metadata"))
+
+
+@dataset("report_services")
+def _report_services(m: RosterModel):
+    return reports.report_services(m.get("service_weekly"), m.get("period_calendar"))
+
+
+@dataset("report_regions")
+def _report_regions(m: RosterModel):
+    return reports.report_regions(m.get("region_weekly"), m.get("period_calendar"))
+
+
+@dataset("report_service_regions")
+def _report_service_regions(m: RosterModel):
+    return reports.report_service_regions(m.get("service_region_capacity"),
+                                          m.get("period_calendar"))
+
+
+@dataset("report_region_capacity")
+def _report_region_capacity(m: RosterModel):
+    return reports.report_region_capacity(m.get("region_capacity"), m.get("period_calendar"))
+
+
+@dataset("report_monthly_capacity")
+def _report_monthly_capacity(m: RosterModel):
+    return reports.report_monthly(m.get("capacity_monthly"))
+
+
+@dataset("report_monthly_services")
+def _report_monthly_services(m: RosterModel):
+    return reports.report_monthly(m.get("service_monthly"), F.col("close_load").desc(),
+                                  "service")
+
+
+@dataset("report_monthly_mix")
+def _report_monthly_mix(m: RosterModel):
+    return reports.report_monthly(m.get("service_mix_monthly"))
+
+
+@dataset("report_monthly_modalities")
+def _report_monthly_modalities(m: RosterModel):
+    return reports.report_monthly(m.get("modality_monthly"), "modality")
+
+
+@dataset("report_monthly_chains")
+def _report_monthly_chains(m: RosterModel):
+    return reports.report_monthly(m.get("chain_monthly"), "close_rank", "chain")
+
+
+@dataset("report_monthly_regions")
+def _report_monthly_regions(m: RosterModel):
+    return reports.report_monthly(m.get("region_monthly"), "close_rank", "region")
+
+
 @dataset("top_k")
 def _top_k(m: RosterModel):
     return reports.top_k(m.get("client_weekly"), m.get("period_calendar"), "client",

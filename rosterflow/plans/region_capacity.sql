@@ -1,0 +1 @@
+SELECT * FROM region_capacity

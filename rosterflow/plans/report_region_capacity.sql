@@ -1,0 +1,5 @@
+SELECT rank, region, volume, share_pct, stores, points, clients, structural_routes,
+       route_presence_pct, structural_people, flexible_people, present_people, structural_load,
+       flexible_load, load_per_route, flexible_load_per_person, volume_per_person,
+       points_per_person
+FROM region_capacity WHERE period_order = (SELECT period_order FROM latest)

@@ -212,3 +212,53 @@ def operational_facts(calendar: DataFrame, chains: DataFrame, regions: DataFrame
                        F.col("region"), {"mm_load_per_route": F.col("mm_load_per_route"),
                                          "mm_routes": F.col("mm_routes")}))
     return reduce(lambda a, b: a.unionByName(b), facts)
+
+
+def report_metadata(metadata: DataFrame) -> DataFrame:
+    """The model's one-row summary, as it is."""
+    return metadata
+
+
+def report_services(services: DataFrame, calendar: DataFrame,
+                    period: str | None = None) -> DataFrame:
+    """Operating services of one period, largest countable load first."""
+    return for_period(services, calendar, period).select(
+        "service", "countable_load", "assigned_load", "share_pct", "stores", "points",
+        "clients", "people", "routes", "mm_routes", "pi_people", "br_routes", "pr_people",
+        "load_per_person", "points_per_person",
+    ).orderBy(F.col("countable_load").desc(), "service")
+
+
+def report_regions(regions: DataFrame, calendar: DataFrame,
+                   period: str | None = None) -> DataFrame:
+    """Region ranking of one period."""
+    return for_period(regions, calendar, period).select(
+        "rank", "region", "volume", "share_pct", "stores", "points", "clients",
+        "mean_frequency", "points_per_store", "clients_per_store", "volume_per_store",
+    ).orderBy("rank", "region")
+
+
+def report_service_regions(service_regions: DataFrame, calendar: DataFrame,
+                           period: str | None = None) -> DataFrame:
+    """Core-service capacity by region for one period, largest load first."""
+    return for_period(service_regions, calendar, period).select(
+        "region", "load", "share_pct", "stores", "points", "clients", "mm_load", "pi_load",
+        "mm_routes", "mm_people", "pi_people", "people", "mm_load_per_route",
+        "pi_load_per_person", "load_per_person", "points_per_person",
+    ).orderBy(F.col("load").desc(), "region")
+
+
+def report_region_capacity(capacity: DataFrame, calendar: DataFrame,
+                           period: str | None = None) -> DataFrame:
+    """Structural and flexible capacity by region for one period, by rank."""
+    return for_period(capacity, calendar, period).select(
+        "rank", "region", "volume", "share_pct", "stores", "points", "clients",
+        "structural_routes", "route_presence_pct", "structural_people", "flexible_people",
+        "present_people", "structural_load", "flexible_load", "load_per_route",
+        "flexible_load_per_person", "volume_per_person", "points_per_person",
+    ).orderBy("rank", "region")
+
+
+def report_monthly(monthly: DataFrame, *order) -> DataFrame:
+    """A month-close dataset in month order, then by ``order`` within the month."""
+    return monthly.orderBy("period_year", "period_month", *order)
