@@ -19,13 +19,28 @@ from rosterflow.sources.readers import read_table
 from rosterflow.streaming import points_stream
 
 
-def _model(spark: SparkSession, location: str) -> RosterModel:
-    return RosterModel.from_path(spark, location)
+# Datasets whose plan reaches the cleaned rows through five or more branches: the quality
+# union and its summary, the gate, the month-close capacity tables, the snapshots and the
+# headline facts. Their model writes the cleaned rows once to the shared work folder and every
+# branch reads that table, instead of each branch scanning and cleaning the raw rows again.
+_MANY_BRANCHES = {
+    "quality_report", "report_quality", "model_metadata", "report_metadata",
+    "model_validation", "capacity_monthly", "report_monthly_capacity", "service_mix_monthly",
+    "report_monthly_mix", "first_to_last_change", "executive_snapshot", "service_snapshot",
+    "report_snapshot", "operational_facts",
+}
+
+
+def _model(spark: SparkSession, location: str, share_facts: bool = False) -> RosterModel:
+    fact_dir = None
+    if share_facts:
+        fact_dir = f"{_work_folder(spark, 'facts', location)}/{sinks.new_run_id()}"
+    return RosterModel.from_path(spark, location, fact_dir=fact_dir)
 
 
 def _dataset(name: str):
     def run(spark: SparkSession, location: str) -> DataFrame:
-        return _model(spark, location).get(name)
+        return _model(spark, location, name in _MANY_BRANCHES).get(name)
     run.__name__ = name
     run.__doc__ = f"The ``{name}`` dataset over the inputs under ``location``."
     return run
@@ -114,7 +129,7 @@ def model_validation(spark: SparkSession, location: str) -> DataFrame:
     """The quality gate's seven counters and ``passed``; reading it fails when the gate
     fails, with the counters in the error message."""
     from rosterflow.plans.validation import enforce
-    return enforce(_model(spark, location).get("model_validation"))
+    return enforce(_model(spark, location, share_facts=True).get("model_validation"))
 
 
 # Reports of the latest period.

@@ -14,21 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.config import ModelConfig
 from rosterflow.sources.readers import RosterInputs, read_inputs
+from rosterflow.sources.sinks import write_by_period
+
+
+# The cleaned rows feed nearly every dataset; a composed plan would otherwise scan and clean
+# the raw rows once per branch that uses them.
+SHARED_FACTS = ("dated_roster",)
 
 
 class RosterModel:
-    """Datasets of the roster model, built on demand from the three inputs."""
+    """Datasets of the roster model, built on demand from the three inputs.
 
-    def __init__(self, inputs: RosterInputs, config: ModelConfig | None = None):
+    With ``fact_dir`` set, each shared fact is written once under that folder (Parquet, in
+    folders by period) and read back, so a dataset that reaches the cleaned rows by many paths
+    scans the raw rows only once, and a lost executor recomputes from the written table."""
+
+    def __init__(self, inputs: RosterInputs, config: ModelConfig | None = None,
+                 fact_dir: str | None = None):
         self.inputs = inputs
         self.config = config or ModelConfig()
         self.spark: SparkSession = inputs.raw.sparkSession
+        self.fact_dir = fact_dir.rstrip("/") if fact_dir else None
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def from_path(cls, spark: SparkSession, location: str, fmt: str = "parquet",
-                  config: ModelConfig | None = None) -> RosterModel:
-        return cls(read_inputs(spark, location, fmt), config)
+                  config: ModelConfig | None = None,
+                  fact_dir: str | None = None) -> RosterModel:
+        return cls(read_inputs(spark, location, fmt), config, fact_dir)
 
     # -- dataset access ---------------------------------------------------------------------
 
@@ -36,9 +49,17 @@ class RosterModel:
         """The dataset called ``name``, built once per model."""
         if name not in self._cache:
             builder: Callable[[RosterModel], DataFrame] = DATASETS[name]
-            self._cache[name] = builder(self)
+            df = builder(self)
+            if self.fact_dir and name in SHARED_FACTS and not df.isStreaming:
+                df = self._written(name, df)
+            self._cache[name] = df
         return self._cache[name]
 
+    def _written(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.fact_dir}/{name}"
+        write_by_period(df, path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (for example a written copy) as the dataset ``name`` from now on."""
         self._cache[name] = df
