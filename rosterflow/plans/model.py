@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.config import ModelConfig
 from rosterflow.sources.readers import RosterInputs, read_inputs
-from rosterflow.sources.sinks import write_by_period
+from rosterflow.sources.sinks import write_sorted_by_period
 
 
 # The cleaned rows feed nearly every dataset; a composed plan would otherwise scan and clean
@@ -25,8 +25,9 @@ SHARED_FACTS = ("dated_roster",)
 class RosterModel:
     """Datasets of the roster model, built on demand from the three inputs.
 
-    With ``fact_dir`` set, each shared fact is written once under that folder (Parquet, in
-    folders by period) and read back, so a dataset that reaches the cleaned rows by many paths
+    With ``fact_dir`` set, each shared fact is written once under that folder (Parquet, each
+    file sorted by period, so that few files are written and a read of one period still skips
+    the others by row-group statistics) and read back, so a dataset that reaches the cleaned rows by many paths
     scans the raw rows only once, and a lost executor recomputes from the written table."""
 
     def __init__(self, inputs: RosterInputs, config: ModelConfig | None = None,
@@ -57,7 +58,7 @@ class RosterModel:
 
     def _written(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.fact_dir}/{name}"
-        write_by_period(df, path)
+        write_sorted_by_period(df, path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def replace(self, name: str, df: DataFrame) -> None:
