@@ -54,3 +54,13 @@ def detail_csv_export(model: RosterModel, dataset: str, period: str | None,
     written = model.spark.read.options(**CSV_OPTIONS).csv(path).count()
     result = model.spark.createDataFrame([(dataset, written)], RESULT_SCHEMA)
     return result, path
+
+
+def read_export(spark, target: str, dataset: str, period_label: str) -> DataFrame:
+    """The rows of the newest export of ``dataset`` for ``period_label`` under ``target``, as
+    text columns. Earlier exports stay on disk and are superseded, never deleted."""
+    folder = f"{target.rstrip('/')}/{dataset}/period_label={period_label}"
+    exports = (spark.read.options(**CSV_OPTIONS).option("basePath", folder).csv(folder)
+               .withColumn("export_id", F.col("export_id").cast("string")))
+    newest = exports.agg(F.max("export_id").alias("export_id"))
+    return exports.join(newest, "export_id", "left_semi").drop("export_id")

@@ -76,6 +76,19 @@ def test_csv_export_round_trip(spark, scratch):
     assert header.split(";") == expected.columns
 
 
+def test_second_export_supersedes_the_first(spark, scratch):
+    model = fixture_model(spark)
+    _, first = export.detail_csv_export(model, "store_registry", "2026-02-S1", scratch)
+    _, second = export.detail_csv_export(model, "store_registry", "2026-02-S1", scratch)
+    assert first != second and os.path.isdir(first)
+    newest = export.read_export(spark, scratch, "store_registry", "2026-02-S1")
+    direct = spark.read.options(**export.CSV_OPTIONS).csv(second)
+    assert newest.columns == direct.columns
+    assert sorted(newest.collect()) == sorted(direct.collect())
+    assert newest.count() == model.get("store_registry") \
+        .filter(F.col("period_label") == "2026-02-S1").count()
+
+
 def test_csv_export_rejects_other_datasets(spark, scratch):
     with pytest.raises(ValueError):
         export.detail_csv_export(fixture_model(spark), "company_weekly", None, scratch)
