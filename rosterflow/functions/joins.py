@@ -50,11 +50,15 @@ def spread_coarse_scan(df: DataFrame, *keys: str) -> DataFrame:
     than that (for example one large file written as a single row group, which Spark cannot
     split): by hash of ``keys`` when given, so that a later write by those keys makes one file
     per key value, else round-robin. A scan of many files already has far more splits than
-    cores and is left as is, so the large case adds no shuffle. A streaming DataFrame is
-    returned unchanged."""
+    cores and is left as is, so the large case adds no shuffle. A streaming DataFrame, or a
+    session without RDD access (Spark Connect), leaves ``df`` unchanged."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys)
