@@ -115,3 +115,48 @@ def test_month_close_equals_brute_force(spark, seed):
     cols = ["period_year", "period_month", "k", "weeks_available", "closing_period_label",
             "closing_period_order", "close_v", "mean_v", "month_label"]
     assert_same_rows(out.select(*cols).collect(), expected, cols)
+
+
+def _pct(a, b):
+    return None if a is None or not b else round(100 * a / b, 4)
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_rank_share_equals_brute_force(spark, seed):
+    from rosterflow.operators.ranking import rank_share
+    rows = [r for r in _weekly(seed) if r[5] is not None and r[6] is not None]
+    df = spark.createDataFrame(rows, WEEKLY_SCHEMA)
+    out = rank_share(df, ["period_order"], "v", "k", total="t", share="s",
+                     cumulative=("run", "run_pct"))
+    expected = []
+    for order in {r[4] for r in rows}:
+        group = sorted((r for r in rows if r[4] == order), key=lambda r: (-r[6], r[5]))
+        total = sum(r[6] for r in group)
+        running = 0.0
+        # The tie-break key is unique within a group, so ranks never tie: equal measures are
+        # ranked by the key.
+        for rank, r in enumerate(group, start=1):
+            running += r[6]
+            expected.append((order, r[5], r[6], total, _pct(r[6], total), rank, running,
+                             _pct(running, total)))
+    cols = ["period_order", "k", "v", "t", "s", "rank", "run", "run_pct"]
+    assert_same_rows(out.select(*cols).collect(), expected, cols)
+
+
+@pytest.mark.parametrize("seed", [9, 10])
+def test_compare_previous_equals_brute_force(spark, seed):
+    from rosterflow.operators.compare import compare_previous
+    rows = [r for r in _weekly(seed) if r[5] is not None]
+    df = spark.createDataFrame(rows, WEEKLY_SCHEMA)
+    out = compare_previous(df, ["k"], ["period_order"], deltas=["v"], delta_pcts=["v"])
+    expected = []
+    for k in {r[5] for r in rows}:
+        prev = None
+        for r in sorted((r for r in rows if r[5] == k), key=lambda r: r[4]):
+            pv = prev[6] if prev else None
+            delta = None if r[6] is None or pv is None else r[6] - pv
+            expected.append((r[4], k, r[6], prev[3] if prev else None, delta,
+                             _pct(delta, pv)))
+            prev = r
+    cols = ["period_order", "k", "v", "previous_period_label", "delta_v", "delta_pct_v"]
+    assert_same_rows(out.select(*cols).collect(), expected, cols)
