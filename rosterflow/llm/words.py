@@ -135,3 +135,18 @@ def ngram_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarr
     full = (left >= n) | ((left == np.repeat(counts, counts)) & (left < n))
     index = np.concatenate([[0], np.cumsum(full)])
     return mixed(total[full]), index[first]
+
+
+def rolling_hashes(data: np.ndarray, span: int) -> np.ndarray:
+    """Hash of the ``span`` bytes from each position on, where there are as many."""
+    out = [np.zeros(0, np.uint64)]
+    for low in range(0, max(len(data) - span + 1, 0), PIECE_BYTES):
+        piece = data[low:low + PIECE_BYTES + span - 1]
+        up, down = _POWERS.upto(len(piece))
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTE[piece] * up, out=total[1:])
+        out.append(mixed((total[span:] - total[:-span]) * down[:len(piece) - span + 1]))
+    return out[1] if len(out) == 2 else np.concatenate(out)
+
+
+_BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
