@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import bpe, decontamination, near_dedup
+from rosterflow.llm import bpe, decontamination, near_dedup, repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", found.alias("found")).select(
         "doc_id", "found.n_words", hits.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that repeat 100 bytes or more of an earlier place, and the rest."""
+    left = repeats.without_repeats(_table(spark, folder, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+                       removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

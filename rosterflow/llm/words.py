@@ -70,8 +70,8 @@ ALPHANUMERIC = Alphabet.of(bytes(b for b in range(0x80)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and its n + 1 offsets; a null is an empty text."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """The bytes of a string or binary column and its n + 1 offsets; a null is an empty text."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     return np.frombuffer(data or b"", np.uint8), bounds
