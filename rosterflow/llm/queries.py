@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import bpe, decontamination, near_dedup, repeats
+from rosterflow.llm import bpe, decontamination, near_dedup, repeats, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
                        removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """24 shards of documents whose counts are one apart at most, equal texts kept together."""
+    placed = sharding.balanced_shards(_table(spark, folder, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
