@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import bpe, decontamination, near_dedup, repeats, sharding
+from rosterflow.llm import bpe, decontamination, near_dedup, repeats, secrets, sharding, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,27 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.balanced_shards(_table(spark, folder, "documents"), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document by kind, with digests and positions."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = secrets.RandomnessModel.train(secrets.labelled_values(docs))
+    found = docs.select("doc_id", secrets.secret_spans(F.col("text"), model).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *(count(kind) for kind, *_ in secrets.FORMS), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all pages, written as archives and read back."""
+    records = warc.read_archives(warc.archive(_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
