@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import bpe, decontamination, near_dedup, repeats, secrets, sharding, warc
+from rosterflow.llm import bpe, decontamination, html_text, near_dedup, quality, repeats, secrets, sharding, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all pages, written as archives and read back."""
     records = warc.read_archives(warc.archive(_table(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, its blocks parted by empty lines."""
+    text = F.array_join("blocks", "\n\n")
+    return html_text.main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))
+
+
+#: Documents with a lower probability of being good are rejected.
+LEAST_QUALITY = 0.5
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents; good ones are of quality and not toxic."""
+    return _table(spark, folder, "labels").select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("is_good"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every document by its text, by its source, language and length, and jointly."""
+    docs = _table(spark, folder, "documents")
+    model = quality.QualityModel.train(docs, quality_labels(spark, folder))
+    return docs.select("doc_id", model.score(docs).alias("found")).select(
+        "doc_id", "found.*", (F.col("found.score") >= LEAST_QUALITY).alias("kept"))
