@@ -120,3 +120,22 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return F.get(F.transform(F.array(F.struct(known.alias("known"), more.alias("more"))), lambda both: F.array_sort(
         F.concat(both["known"], F.filter(both["more"], lambda s: ~F.exists(
             both["known"], lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))))), F.lit(0))
+
+
+def masked(text: Column, model: RandomnessModel, mask: str = "[SECRET]") -> Column:
+    """The text with every secret replaced; of overlapping ones the first and longest counts."""
+    def step(state: Column, span: Column) -> Column:
+        length = F.greatest(span["start"] - state["at"], F.lit(0))
+        before = F.concat(state["done"], F.call_function("substring", text, state["at"] + 1, length))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] < state["at"], state["done"]).otherwise(
+                            F.concat(before, F.lit(mask))).alias("done"))
+
+    def rest(state: Column) -> Column:
+        return F.concat(state["done"], F.call_function("substring", text, state["at"] + 1, F.char_length(text)))
+
+    def replaced(spans: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+        return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+
+    return F.get(F.transform(F.array(secret_spans(text, model)), replaced), F.lit(0))

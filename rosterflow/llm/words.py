@@ -128,7 +128,7 @@ def ngram_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarr
     counts = np.diff(first)
     text = np.repeat(np.arange(len(counts)), counts)
     total = np.zeros(len(words), np.uint64)
-    for j, factor in enumerate(_powers(0xD6E8FEB86659FD93, n + 1)[1:]):
+    for j, factor in enumerate(_powers(0xD6E8FEB86659FD93, min(n, len(words)) + 1)[1:]):
         same = text[j:] == text[:len(text) - j]
         total[:len(words) - j] += np.where(same, words[j:] * factor, np.uint64(0))
     left = np.repeat(first[1:], counts) - np.arange(len(words))
