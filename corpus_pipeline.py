@@ -24,7 +24,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     dropped = near_dedup.near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
     rank = "rank among repeated rows"
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn(rank, F.row_number().over(same))
+    return (docs.join(dropped.hint("merge"), "doc_id", "left_anti").withColumn(rank, F.row_number().over(same))
             .filter((F.col(rank) == 1) | F.col("doc_id").isNull()).select(*docs.columns))
 
 

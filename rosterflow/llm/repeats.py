@@ -48,7 +48,7 @@ def repeated_spans(docs: DataFrame, *, length: int = 100) -> DataFrame:
     judged = written(entries.repartition("key").mapInArrow(_judged, _ENTRY + ", kind int"), "entries")
     asked = judged.filter(F.col("kind") == _ASKED).groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "low", "high")).alias("asked"))
-    windows = (texts.join(asked, "doc_id").mapInArrow(
+    windows = (texts.join(asked.hint("merge"), "doc_id").mapInArrow(
         lambda b: _cut_out(b, length), "key long, doc_id long, low int, part binary"))
     found = windows.repartition("key").mapInArrow(lambda b: _ordered(b, length), "doc_id long, low int, high int")
     return (judged.filter(F.col("kind") == _COVERED).select("doc_id", "low", "high").unionByName(found)
@@ -61,7 +61,7 @@ def without_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
     """Columns doc_id, spans (as in ``repeated_spans``, or empty) and kept: the rest of the bytes."""
     spans = repeated_spans(docs, length=length)
     kept = F.arrow_udf(_kept, "binary")
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    return (docs.select("doc_id", "text").join(spans.hint("merge"), "doc_id", "left")
             .withColumn("spans", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
             .select("doc_id", "spans", F.when(F.size("spans") == 0, F.encode(F.coalesce("text", F.lit("")), "utf-8"))
                     .otherwise(kept("text", "spans")).alias("kept")))

@@ -51,7 +51,7 @@ def archive(pages: DataFrame, *, least_shared: int = 0, when: dt.datetime | None
                .filter("refers_to < last").drop("last"))
     revisits = shared.join(origins, "digest").filter("page_id != refers_to").select(
         "page_id", F.col("digest").alias("revisited"), "refers_to")
-    records = (pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left")
+    records = (pages.select("page_id", "url", payload.alias("payload")).join(revisits.hint("merge"), "page_id", "left")
                .withColumn("refers_to", F.when(F.sha1("payload") == F.col("revisited"), F.col("refers_to")))
                .drop("revisited"))
     return written(records.mapInArrow(lambda b: _write(b, folder, stamp), _INDEX), "warc-index")
