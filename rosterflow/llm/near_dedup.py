@@ -103,7 +103,7 @@ def _confirmed(docs: DataFrame, members: DataFrame, words: int, similarity: floa
              .select("doc_id", "leader", F.least("own", "other").alias("cell_a"),
                      F.greatest("own", "other").alias("cell_b")))
     texts = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    return (texts.join(cells, "doc_id").groupBy("leader", "cell_a", "cell_b")
+    return (texts.join(cells.hint("merge"), "doc_id").groupBy("leader", "cell_a", "cell_b")
             .applyInArrow(lambda t: _links(t, words, similarity), "a long, b long"))
 
 
