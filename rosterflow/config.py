@@ -116,5 +116,3 @@ class ModelConfig:
     top_regions: int = 8
     min_routes: int = 2
     top_k: int = 20
-    # Small sides (manifest, calendar) are broadcast only when their row count is at most this.
-    broadcast_max_rows: int = 200_000

@@ -1,4 +1,5 @@
-"""Join helpers that keep broadcasting behind a size check."""
+"""Putting one-row results side by side without a join."""
+
 
 from __future__ import annotations
 
@@ -8,29 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1`` rows, once
-    per DataFrame object: the answer is kept on the object for later joins."""
-    known = getattr(df, "_bounded_rows", None)
-    if known is not None and known[0] == max_rows:
-        return known[1]
-    answer = df.limit(max_rows + 1).count() <= max_rows
-    df._bounded_rows = (max_rows, answer)
-    return answer
-
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = 200_000) -> DataFrame:
-    """Join a large DataFrame to a side that is usually small (manifest, calendar).
-
-    The small side is broadcast only after its row count is checked against ``max_rows``; beyond
-    that the join stays a shuffle join and adaptive execution picks the strategy at run time.
-    """
-    if bounded_rows(small, max_rows):
-        small = F.broadcast(small)
-    return large.join(small, on=on, how=how)
-
-
 def side_by_side(*frames: DataFrame, require: str | None = None) -> DataFrame:
     """Put the columns of frames that hold at most one row each (global aggregates) in one row.
 
@@ -43,22 +21,3 @@ def side_by_side(*frames: DataFrame, require: str | None = None) -> DataFrame:
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     row = stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
     return row.filter(F.col(require).isNotNull()) if require else row
-
-
-def spread_coarse_scan(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the session's default parallelism when ``df`` has fewer partitions
-    than that (for example one large file written as a single row group, which Spark cannot
-    split): by hash of ``keys`` when given, so that a later write by those keys makes one file
-    per key value, else round-robin. A scan of many files already has far more splits than
-    cores and is left as is, so the large case adds no shuffle. A streaming DataFrame, or a
-    session without RDD access (Spark Connect), leaves ``df`` unchanged."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, *keys)

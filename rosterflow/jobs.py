@@ -1,9 +1,9 @@
 """Entry points: one function per dataset or job, each taking a Spark session and the folder
 that holds the three inputs (``file_manifest``, ``snapshot_rows``, ``load_issues``).
 
-Every function reads the whole input and returns a lazy DataFrame; the caller decides whether
-to collect, show or write it. Reports default to the latest period. Jobs that write (rebuild,
-export, streaming) use the shared folder named by ``spark.checkpoint.dir``.
+Every function returns a DataFrame for the caller to collect, show or write. The first one that
+needs the cleaned rows of some input files writes them to the shared folder named by
+``spark.checkpoint.dir``; the others read that table. Reports default to the latest period.
 """
 
 from __future__ import annotations
@@ -19,33 +19,26 @@ from rosterflow.sources.readers import read_table
 from rosterflow.streaming import points_stream
 
 
-# Datasets whose plan reaches the cleaned rows through five or more branches: the quality
-# union and its summary, the gate, the month-close capacity tables, the snapshots and the
-# headline facts. Their model writes the cleaned rows once to the shared work folder and every
-# branch reads that table, instead of each branch scanning and cleaning the raw rows again.
-_MANY_BRANCHES = {
-    "quality_report", "report_quality", "model_metadata", "report_metadata",
-    "model_validation", "capacity_monthly", "report_monthly_capacity", "service_mix_monthly",
-    "report_monthly_mix", "first_to_last_change", "executive_snapshot", "service_snapshot",
-    "report_snapshot", "operational_facts",
-}
-
-
-def _model(spark: SparkSession, location: str, share_facts: bool = False) -> RosterModel:
-    fact_dir = None
-    if share_facts:
-        fact_dir = f"{_work_folder(spark, 'facts', location)}/{sinks.new_run_id()}"
-    return RosterModel.from_path(spark, location, fact_dir=fact_dir)
+def _model(spark: SparkSession, location: str, period: str | None = None) -> RosterModel:
+    return RosterModel.from_path(spark, location, fact_dir=_work_folder(spark, "facts", location), period=period)
 
 
 def _dataset(name: str):
     def run(spark: SparkSession, location: str) -> DataFrame:
-        return _model(spark, location, name in _MANY_BRANCHES).get(name)
+        return _model(spark, location).get(name)
     run.__name__ = name
     run.__doc__ = f"The ``{name}`` dataset over the inputs under ``location``."
     return run
 
 
+def _report(name: str):
+    def run(spark: SparkSession, location: str, period: str | None = None) -> DataFrame:
+        return _model(spark, location, period).get(name)
+    run.__name__ = name
+    run.__doc__ = f"The ``{name}`` of the week labelled ``period``, the latest by default."
+    return run
+
+
 def _work_folder(spark: SparkSession, kind: str, location: str) -> str:
     """A folder for ``kind`` under the shared work dir, distinct per input location."""
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
@@ -129,30 +122,30 @@ def model_validation(spark: SparkSession, location: str) -> DataFrame:
     """The quality gate's seven counters and ``passed``; reading it fails when the gate
     fails, with the counters in the error message."""
     from rosterflow.plans.validation import enforce
-    return enforce(_model(spark, location, share_facts=True).get("model_validation"))
+    return enforce(_model(spark, location).get("model_validation"))
 
 
 # Reports of the latest period.
 report_periods = _dataset("report_periods")
-report_chains = _dataset("report_chains")
-report_clients = _dataset("report_clients")
+report_chains = _report("report_chains")
+report_clients = _report("report_clients")
 report_metadata = _dataset("report_metadata")
-report_services = _dataset("report_services")
-report_regions = _dataset("report_regions")
-report_service_regions = _dataset("report_service_regions")
-report_region_capacity = _dataset("report_region_capacity")
+report_services = _report("report_services")
+report_regions = _report("report_regions")
+report_service_regions = _report("report_service_regions")
+report_region_capacity = _report("report_region_capacity")
 report_monthly_capacity = _dataset("report_monthly_capacity")
 report_monthly_services = _dataset("report_monthly_services")
 report_monthly_mix = _dataset("report_monthly_mix")
 report_monthly_modalities = _dataset("report_monthly_modalities")
 report_monthly_chains = _dataset("report_monthly_chains")
 report_monthly_regions = _dataset("report_monthly_regions")
-report_modalities = _dataset("report_modalities")
-report_service_mix = _dataset("report_service_mix")
-report_quality = _dataset("report_quality")
+report_modalities = _report("report_modalities")
+report_service_mix = _report("report_service_mix")
+report_quality = _report("report_quality")
 report_snapshot = _dataset("report_snapshot")
-top_n_with_others = _dataset("top_n_with_others")
-route_pressure = _dataset("route_pressure")
+top_n_with_others = _report("top_n_with_others")
+route_pressure = _report("route_pressure")
 first_to_last_change = _dataset("first_to_last_change")
 operational_facts = _dataset("operational_facts")
 
@@ -190,7 +183,7 @@ def check_expected(spark: SparkSession, location: str,
 def model_rebuild(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Rebuild, validate and publish the whole model (fails when the gate fails)."""
     target = target or _work_folder(spark, "model", location)
-    return rebuild.model_rebuild(_model(spark, location), target)
+    return rebuild.model_rebuild(RosterModel.from_path(spark, location), target)
 
 
 def detail_csv_export(spark: SparkSession, location: str, dataset: str = "point_movements",

@@ -14,7 +14,6 @@ from rosterflow.functions.columns import (
     parse_number,
     period_order,
 )
-from rosterflow.functions.joins import join_small, spread_coarse_scan
 from rosterflow.sources.schemas import DAY_COLUMNS
 
 VALID_SOURCE_COLUMNS = [
@@ -64,15 +63,18 @@ def valid_sources(manifest: DataFrame, config: ModelConfig = ModelConfig()) -> D
 
 
 def dated_roster(roster: DataFrame) -> DataFrame:
-    """Cleaned rows that belong to a week, keyed by their own year, month and week.
+    """Cleaned rows under one identity of their week: year, month and week of the row, and the
+    order and label (``YYYY-MM-SW``) that follow from them.
 
-    Rows whose year, month or week is missing have no period order and are left out of every
-    weekly grain; they stay in the cleaned roster, where the row-level quality checks count
-    them. The label is rebuilt from the three numbers (``YYYY-MM-SW``), so a row with a blank
-    label still joins its week and one period never splits into two groups."""
+    A row with a blank label thus joins its week. Rows that lack year, month or week form one
+    group without a period: the grains and row checks keep them, trends and comparisons between
+    weeks leave them out."""
+    known = F.col("period_order").isNotNull()
     label = F.format_string("%04d-%02d-S%d", "period_year", "period_month", "period_week")
-    return (roster.filter(F.col("period_order").isNotNull())
-            .withColumn("period_label", label))
+    return roster.withColumns({
+        "period_label": F.when(known, label),
+        **{c: F.when(known, F.col(c)) for c in ("period_year", "period_month", "period_week")},
+    })
 
 
 def classify_modality(route_upper, config: ModelConfig = ModelConfig()):
@@ -109,8 +111,7 @@ def normalize_roster(raw: DataFrame, sources: DataFrame,
     """
     admitted = sources.select("source_path")
     day_total = sum((F.coalesce(F.col(d), F.lit(0.0)) for d in DAY_COLUMNS), F.lit(0.0))
-    # The cleaned rows are written by period, so a coarse scan is spread by period.
-    rows = spread_coarse_scan(raw, "period_year", "period_month", "period_week").select(
+    rows = raw.select(
         "id", "source_path", "source_row_excel",
         "period_year", "period_month", "period_week", "period_label",
         *[clean_text(src).alias(dst) for dst, src in ROSTER_TEXT.items()],
@@ -120,7 +121,7 @@ def normalize_roster(raw: DataFrame, sources: DataFrame,
         day_total.alias("day_total"),
         "loaded_at",
     )
-    joined = join_small(rows, admitted, "source_path", "inner", config.broadcast_max_rows)
+    joined = rows.join(admitted, "source_path")
     route_upper = F.upper(F.col("route"))
     state = classify_store_state(route_upper, config)
     return joined.select(

@@ -20,6 +20,11 @@ from rosterflow.plans import (
 from rosterflow.plans.model import RosterModel, dataset
 
 
+def _weeks(m: RosterModel, name: str):
+    """A dataset without its group of rows that lack a period."""
+    return m.get(name).filter(F.col("period_order").isNotNull())
+
+
 @dataset("valid_sources")
 def _valid_sources(m: RosterModel):
     return admission.valid_sources(m.inputs.manifest, m.config)
@@ -62,7 +67,7 @@ def _service_points(m: RosterModel):
 
 @dataset("company_weekly")
 def _company_weekly(m: RosterModel):
-    return company.company_weekly(m.get("points_weekly"), m.get("dated_roster"))
+    return company.company_weekly(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
 
 
 @dataset("company_trend")
@@ -82,34 +87,34 @@ def _company_monthly_trend(m: RosterModel):
 
 @dataset("chain_weekly")
 def _chain_weekly(m: RosterModel):
-    return dimensions.chain_weekly(m.get("points_weekly"), m.get("dated_roster"))
+    return dimensions.chain_weekly(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
 
 
 @dataset("client_weekly")
 def _client_weekly(m: RosterModel):
-    return dimensions.client_weekly(m.get("points_weekly"), m.get("dated_roster"))
+    return dimensions.client_weekly(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
 
 
 @dataset("chain_client_weekly")
 def _chain_client_weekly(m: RosterModel):
-    return dimensions.chain_client_weekly(m.get("points_weekly"))
+    return dimensions.chain_client_weekly(_weeks(m, "points_weekly"))
 
 
 @dataset("region_weekly")
 def _region_weekly(m: RosterModel):
-    return dimensions.region_weekly(m.get("points_weekly"))
+    return dimensions.region_weekly(_weeks(m, "points_weekly"))
 
 
 @dataset("region_modality_weekly")
 def _region_modality_weekly(m: RosterModel):
-    return dimensions.region_modality_weekly(m.get("point_modality_weekly"),
-                                             m.get("dated_roster"))
+    return dimensions.region_modality_weekly(_weeks(m, "point_modality_weekly"),
+                                             _weeks(m, "dated_roster"))
 
 
 @dataset("region_capacity")
 def _region_capacity(m: RosterModel):
     return dimensions.region_capacity(m.get("region_weekly"), m.get("region_modality_weekly"),
-                                      m.get("dated_roster"), m.config)
+                                      _weeks(m, "dated_roster"), m.config)
 
 
 @dataset("chain_monthly")
@@ -125,12 +130,12 @@ def _region_monthly(m: RosterModel):
 
 @dataset("person_weekly")
 def _person_weekly(m: RosterModel):
-    return people.person_weekly(m.get("assignments_weekly"))
+    return people.person_weekly(_weeks(m, "assignments_weekly"))
 
 
 @dataset("modality_weekly")
 def _modality_weekly(m: RosterModel):
-    return people.modality_weekly(m.get("point_modality_weekly"), m.get("dated_roster"))
+    return people.modality_weekly(_weeks(m, "point_modality_weekly"), _weeks(m, "dated_roster"))
 
 
 @dataset("modality_trend")
@@ -150,7 +155,7 @@ def _capacity_monthly(m: RosterModel):
 
 @dataset("point_movements")
 def _point_movements(m: RosterModel):
-    return movements.point_movements(m.get("points_weekly"), m.get("period_calendar"), m.config)
+    return movements.point_movements(_weeks(m, "points_weekly"), m.get("period_calendar"), m.config)
 
 
 @dataset("growth_components")
@@ -171,7 +176,7 @@ def _person_movements(m: RosterModel):
 
 @dataset("assignment_movements")
 def _assignment_movements(m: RosterModel):
-    return movements.assignment_movements(m.get("assignments_weekly"), m.get("period_calendar"),
+    return movements.assignment_movements(_weeks(m, "assignments_weekly"), m.get("period_calendar"),
                                           m.config)
 
 
@@ -187,24 +192,24 @@ def _store_registry(m: RosterModel):
 
 @dataset("store_changes")
 def _store_changes(m: RosterModel):
-    return registry.store_changes(m.get("store_registry"))
+    return registry.store_changes(_weeks(m, "store_registry"))
 
 
 @dataset("store_state_summary")
 def _store_state_summary(m: RosterModel):
-    return registry.store_state_summary(m.get("store_registry"))
+    return registry.store_state_summary(_weeks(m, "store_registry"))
 
 
 @dataset("service_weekly")
 def _service_weekly(m: RosterModel):
-    return services.service_weekly(m.get("service_points"), m.get("dated_roster"), m.config)
+    return services.service_weekly(_weeks(m, "service_points"), _weeks(m, "dated_roster"), m.config)
 
 
 @dataset("service_region_capacity")
 def _service_region_capacity(m: RosterModel):
-    return services.service_region_capacity(m.get("service_points"),
+    return services.service_region_capacity(_weeks(m, "service_points"),
                                             m.get("region_modality_weekly"),
-                                            m.get("dated_roster"))
+                                            _weeks(m, "dated_roster"))
 
 
 @dataset("service_monthly")
@@ -234,12 +239,12 @@ def _service_snapshot(m: RosterModel):
 
 @dataset("roster_check_counts")
 def _roster_check_counts(m: RosterModel):
-    return quality.roster_check_counts(m.get("normalize_roster"))
+    return quality.roster_check_counts(m.get("dated_roster"))
 
 
 @dataset("point_check_counts")
 def _point_check_counts(m: RosterModel):
-    return quality.point_check_counts(m.get("points_weekly"))
+    return quality.point_check_counts(_weeks(m, "points_weekly"))
 
 
 @dataset("qa_load_issues")
@@ -269,7 +274,7 @@ def _qa_bad_frequency(m: RosterModel):
 
 @dataset("qa_duplicate_rows")
 def _qa_duplicate_rows(m: RosterModel):
-    return quality.qa_duplicate_rows(m.get("normalize_roster"))
+    return quality.qa_duplicate_rows(m.get("dated_roster"))
 
 
 @dataset("qa_repeated_points")
@@ -292,16 +297,14 @@ def _qa_bridge_mismatch(m: RosterModel):
     return quality.qa_bridge_mismatch(m.get("growth_bridge"))
 
 
-QUALITY_CHECKS = [
-    "qa_load_issues", "qa_source_files", "qa_raw_rows", "qa_missing_keys", "qa_bad_frequency",
-    "qa_duplicate_rows", "qa_repeated_points", "qa_conflicting_frequency", "qa_unclassified",
-    "qa_bridge_mismatch",
-]
-
-
 @dataset("quality_report")
 def _quality_report(m: RosterModel):
-    return quality.quality_report(*[m.get(n) for n in QUALITY_CHECKS])
+    return quality.quality_report(
+        m.get("qa_load_issues"), m.get("qa_source_files"),
+        quality.counted_checks(m.get("roster_check_counts"), quality.ROSTER_CHECKS),
+        m.get("qa_duplicate_rows"),
+        quality.counted_checks(m.get("point_check_counts"), quality.POINT_CHECKS),
+        m.get("qa_bridge_mismatch"))
 
 
 @dataset("model_metadata")
@@ -314,7 +317,7 @@ def _model_metadata(m: RosterModel):
 
 @dataset("check_unique")
 def _check_unique(m: RosterModel):
-    return validation.unique_keys(m.get("points_weekly"), m.get("region_weekly"))
+    return validation.unique_keys(_weeks(m, "points_weekly"), m.get("region_weekly"))
 
 
 @dataset("check_totals")
@@ -343,11 +346,11 @@ def _check_composition(m: RosterModel):
 def _model_validation(m: RosterModel):
     return validation.model_validation(
         m.get("quality_report"), m.get("growth_bridge"), m.get("period_calendar"),
-        m.get("points_weekly"), m.get("region_weekly"), m.get("company_weekly"),
+        _weeks(m, "points_weekly"), m.get("region_weekly"), m.get("company_weekly"),
         m.get("modality_monthly"), m.get("capacity_monthly"), m.config)
 
 
-# -- reports of the latest period -----------------------------------------------------------
+# -- reports of one period, the latest unless the model names one -------------------------------------------------------
 
 @dataset("report_periods")
 def _report_periods(m: RosterModel):
@@ -356,27 +359,27 @@ def _report_periods(m: RosterModel):
 
 @dataset("report_chains")
 def _report_chains(m: RosterModel):
-    return reports.report_chains(m.get("chain_weekly"), m.get("period_calendar"))
+    return reports.report_chains(m.get("chain_weekly"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_clients")
 def _report_clients(m: RosterModel):
-    return reports.report_clients(m.get("client_weekly"), m.get("period_calendar"))
+    return reports.report_clients(m.get("client_weekly"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_modalities")
 def _report_modalities(m: RosterModel):
-    return reports.report_modalities(m.get("modality_weekly"), m.get("period_calendar"))
+    return reports.report_modalities(m.get("modality_weekly"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_service_mix")
 def _report_service_mix(m: RosterModel):
-    return reports.report_service_mix(m.get("modality_weekly"), m.get("period_calendar"))
+    return reports.report_service_mix(m.get("modality_weekly"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_quality")
 def _report_quality(m: RosterModel):
-    return reports.report_quality(m.get("quality_report"), m.get("period_calendar"))
+    return reports.report_quality(m.get("quality_report"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_snapshot")
@@ -391,23 +394,23 @@ def _report_metadata(m: RosterModel):
 
 @dataset("report_services")
 def _report_services(m: RosterModel):
-    return reports.report_services(m.get("service_weekly"), m.get("period_calendar"))
+    return reports.report_services(m.get("service_weekly"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_regions")
 def _report_regions(m: RosterModel):
-    return reports.report_regions(m.get("region_weekly"), m.get("period_calendar"))
+    return reports.report_regions(m.get("region_weekly"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_service_regions")
 def _report_service_regions(m: RosterModel):
     return reports.report_service_regions(m.get("service_region_capacity"),
-                                          m.get("period_calendar"))
+                                          m.get("period_calendar"), m.period)
 
 
 @dataset("report_region_capacity")
 def _report_region_capacity(m: RosterModel):
-    return reports.report_region_capacity(m.get("region_capacity"), m.get("period_calendar"))
+    return reports.report_region_capacity(m.get("region_capacity"), m.get("period_calendar"), m.period)
 
 
 @dataset("report_monthly_capacity")
@@ -444,19 +447,19 @@ def _report_monthly_regions(m: RosterModel):
 @dataset("top_k")
 def _top_k(m: RosterModel):
     return reports.top_k(m.get("client_weekly"), m.get("period_calendar"), "client",
-                         k=m.config.top_k)
+                         m.period, k=m.config.top_k)
 
 
 @dataset("top_n_with_others")
 def _top_n_with_others(m: RosterModel):
     return reports.top_n_with_others(m.get("region_weekly"), m.get("period_calendar"),
-                                     n=m.config.top_regions)
+                                     m.period, n=m.config.top_regions)
 
 
 @dataset("route_pressure")
 def _route_pressure(m: RosterModel):
     return reports.route_pressure(m.get("service_region_capacity"), m.get("period_calendar"),
-                                  min_routes=m.config.min_routes)
+                                  m.period, min_routes=m.config.min_routes)
 
 
 @dataset("first_to_last_change")

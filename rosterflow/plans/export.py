@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -17,7 +17,8 @@ RESULT_SCHEMA = StructType([StructField("dataset", StringType(), False),
                             StructField("rows_written", LongType(), False)])
 
 CSV_OPTIONS = {"sep": ";", "header": "true", "encoding": "UTF-8", "nullValue": "",
-               "emptyValue": "", "quoteAll": "false"}
+               "emptyValue": "", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -50,9 +51,10 @@ def detail_csv_export(model: RosterModel, dataset: str, period: str | None,
         latest = calendar.filter(F.col("is_latest_period") == 1).select("period_label").first()
         period = latest["period_label"] if latest else "none"
     path = export_path(target, dataset, period, new_run_id())
-    csv_ready(rows).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    written = model.spark.read.options(**CSV_OPTIONS).csv(path).count()
-    result = model.spark.createDataFrame([(dataset, written)], RESULT_SCHEMA)
+    written = Observation()
+    (csv_ready(rows).observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
+    result = model.spark.createDataFrame([(dataset, written.get["rows"])], RESULT_SCHEMA)
     return result, path
 
 

@@ -10,39 +10,41 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.config import ModelConfig
 from rosterflow.sources.readers import RosterInputs, read_inputs
-from rosterflow.sources.sinks import write_sorted_by_period
+from rosterflow.sources import sinks
 
 
 # The cleaned rows feed nearly every dataset; a composed plan would otherwise scan and clean
 # the raw rows once per branch that uses them.
-SHARED_FACTS = ("dated_roster",)
+SHARED_FACTS = ("normalize_roster",)
 
 
 class RosterModel:
     """Datasets of the roster model, built on demand from the three inputs.
 
-    With ``fact_dir`` set, each shared fact is written once under that folder (Parquet, each
-    file sorted by period, so that few files are written and a read of one period still skips
-    the others by row-group statistics) and read back, so a dataset that reaches the cleaned rows by many paths
-    scans the raw rows only once, and a lost executor recomputes from the written table."""
+    With ``fact_dir`` set, the cleaned rows are written there once, by period, and every dataset
+    reads that table. A later model over the same input files finds it; a changed, added or removed
+    file leads to a new one. ``period`` is the label that reports show, the latest if None."""
 
     def __init__(self, inputs: RosterInputs, config: ModelConfig | None = None,
-                 fact_dir: str | None = None):
+                 fact_dir: str | None = None, period: str | None = None):
         self.inputs = inputs
         self.config = config or ModelConfig()
         self.spark: SparkSession = inputs.raw.sparkSession
         self.fact_dir = fact_dir.rstrip("/") if fact_dir else None
+        self.period = period
         self._cache: dict[str, DataFrame] = {}
 
     @classmethod
     def from_path(cls, spark: SparkSession, location: str, fmt: str = "parquet",
                   config: ModelConfig | None = None,
-                  fact_dir: str | None = None) -> RosterModel:
-        return cls(read_inputs(spark, location, fmt), config, fact_dir)
+                  fact_dir: str | None = None, period: str | None = None) -> RosterModel:
+        return cls(read_inputs(spark, location, fmt), config, fact_dir, period)
 
     # -- dataset access ---------------------------------------------------------------------
 
@@ -57,8 +59,22 @@ class RosterModel:
         return self._cache[name]
 
     def _written(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.fact_dir}/{name}"
-        write_sorted_by_period(df, path)
+        """The table of ``df`` for the present input files, written unless there is one already."""
+        files = self.inputs.raw.select(F.lit("rows").alias("input"), "_metadata").unionByName(
+            self.inputs.manifest.select(F.lit("manifest").alias("input"), "_metadata"))
+        state = files.select("input", "_metadata.file_path", "_metadata.file_size",
+                             "_metadata.file_modification_time").distinct().agg(
+            F.count("*").alias("n"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("hash")).first()
+        target = f"{self.fact_dir}/{name}/{state['n']}_{state['hash']}"
+        try:
+            path = sinks.published_paths(self.spark, target)[name]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            run = sinks.new_run_id()
+            path = f"{target}/{run}"
+            sinks.write_by_period(df, path)
+            sinks.append_publication(self.spark, target, run, [(name, path, 0)])
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def replace(self, name: str, df: DataFrame) -> None:

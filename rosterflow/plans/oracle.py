@@ -13,6 +13,10 @@ from importlib import resources
 
 _BASE = "roster_base.sql"
 
+# Grains keep the rows that lack a period, as one group; all else is by week.
+_GRAINS = {"points_weekly", "point_modality_weekly", "assignments_weekly", "service_points", "store_states",
+           "store_registry"}
+
 
 def _read(name: str) -> str:
     return resources.files("rosterflow.plans").joinpath(name).read_text(encoding="utf-8")
@@ -29,6 +33,8 @@ def available() -> list[str]:
 def statement(name: str) -> str:
     """Full DuckDB statement computing dataset ``name``."""
     base = _read(_BASE).strip().rstrip(",")
+    if name in _GRAINS:
+        base = base.replace("FROM period_roster WHERE period_order IS NOT NULL", "FROM period_roster")
     body = _read(f"{name}.sql").strip().rstrip(";")
     return f"WITH {base}\nSELECT * FROM (\n{body}\n) AS result"
 

@@ -32,24 +32,20 @@ PERIOD_SORTED = {
 # the datasets of one stage are independent Spark jobs that may run at the same time.
 STAGES = [
     ["valid_sources"],
-    ["normalize_roster", "period_calendar", "qa_load_issues"],
-    ["points_weekly", "point_modality_weekly", "assignments_weekly", "store_states",
-     "qa_source_files", "qa_raw_rows", "qa_missing_keys", "qa_bad_frequency",
-     "qa_duplicate_rows", "qa_unclassified"],
+    ["normalize_roster", "period_calendar"],
+    ["points_weekly", "point_modality_weekly", "assignments_weekly", "store_states"],
     ["service_points", "company_weekly", "chain_weekly", "client_weekly", "chain_client_weekly",
      "region_weekly", "region_modality_weekly", "person_weekly", "modality_weekly",
-     "point_movements", "assignment_movements", "store_registry", "qa_repeated_points",
-     "qa_conflicting_frequency"],
+     "point_movements", "assignment_movements", "store_registry"],
     ["company_trend", "company_monthly", "region_capacity", "chain_monthly", "modality_trend",
      "modality_monthly", "person_movements", "growth_components", "store_changes",
      "store_state_summary", "service_weekly", "service_region_capacity",
      "executive_snapshot"],
     ["company_monthly_trend", "capacity_monthly", "region_monthly", "growth_bridge",
      "service_monthly"],
-    ["service_mix_monthly", "service_snapshot", "qa_bridge_mismatch"],
+    ["service_mix_monthly", "service_snapshot"],
     ["quality_report"],
-    ["model_metadata"],
-]
+    ["model_metadata"]]
 PUBLISHED = [name for stage in STAGES for name in stage]
 
 RESULT_SCHEMA = StructType([StructField("dataset", StringType(), False),

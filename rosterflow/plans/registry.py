@@ -47,7 +47,10 @@ def store_registry(roster: DataFrame, points: DataFrame) -> DataFrame:
         F.count_distinct("client").alias("clients"),
         F.sum("frequency").alias("volume"),
     )
-    out = zero_fill(seen.join(cov, ["period_order", *STORE], "left"), ["points", "clients"])
+    # Rows without a period form one group of their own, which an equality would not match.
+    week = F.coalesce("period_order", F.lit(-1)).alias("_week")
+    seen, cov = seen.select("*", week), cov.select("*", week).drop("period_order")
+    out = zero_fill(seen.join(cov, ["_week", *STORE], "left"), ["points", "clients"])
     out = out.fillna(0.0, subset=["volume"])
     staffed = F.col("people") > 0
     stated = F.size("states") > 0

@@ -7,13 +7,14 @@ the calendar so that nothing is collected to the driver.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow import config as C
-from rosterflow.functions.columns import is_in, pct
+from rosterflow.functions.columns import is_in, pct, period_order
 from rosterflow.functions.joins import side_by_side
 
 
@@ -25,7 +26,9 @@ def _severity_order():
 def for_period(df: DataFrame, calendar: DataFrame, period: str | None) -> DataFrame:
     """Rows of ``df`` for the period label ``period``, or for the latest period when None."""
     if period is not None:
-        return df.filter(F.col("period_label") == period)
+        parts = re.fullmatch(r"(\d{4})-(\d{2})-S(\d)", period)
+        order = period_order(*(F.lit(int(p)) for p in parts.groups())) if parts else F.lit(None)
+        return df.filter((F.col("period_order") == order) & (F.col("period_label") == period))
     latest = calendar.filter(F.col("is_latest_period") == 1).select("period_order")
     return df.join(F.broadcast(latest), "period_order", "left_semi")
 

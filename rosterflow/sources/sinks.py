@@ -42,10 +42,10 @@ def new_run_id() -> str:
 def write_by_period(df: DataFrame, path: str) -> None:
     """Write a large weekly dataset in folders by ``period_order``.
 
-    No shuffle is added: the roster is cleaned file by file and every weekly file belongs to
-    one period, so each task writes about one folder and the file count stays near the task
-    count, while a large period is still spread over many tasks."""
-    df.write.mode("errorifexists").partitionBy("period_order").parquet(path)
+    Rows are dealt out by period first, so that a task writes few folders; a period beyond the
+    size of a partition is spread over several tasks and files."""
+    (df.hint("rebalance", "period_order").write.mode("errorifexists").partitionBy("period_order")
+     .parquet(path))
 
 
 def write_sorted_by_period(df: DataFrame, path: str) -> None:
