@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.words import rolling_hashes, text_bytes
@@ -24,7 +24,7 @@ SPAN = 32
 CHUNK = 1024
 #: Texts handed to the tokenizer at once, and kept chunks of a task, in bytes.
 BATCH_BYTES = 2_000_000
-KEPT_BYTES = 32_000_000
+KEPT_BYTES = 8_000_000
 
 
 #: How byte-level BPE splits a text before it merges bytes within the parts.
@@ -103,8 +103,30 @@ def encoder(spark: SparkSession, path: str):
     """A function from a text column to its token ids (array<int>) by the tokenizer file ``path``.
 
     The ids are those of the whole text without added special tokens; null is an empty text."""
+    encode = _encode(_definition(spark, path))
+    # Not marked as deterministic, so that Spark encodes once however often the ids are used.
+    return lambda column: F.arrow_udf(encode, "array<int>").asNondeterministic()(column)
+
+
+def decoder(spark: SparkSession, path: str):
+    """A function from a column of token ids to the text they stand for, special tokens included."""
+    decode = _decode(_definition(spark, path))
+    return lambda column: F.arrow_udf(decode, "string")(column)
+
+
+def round_trip(spark: SparkSession, path: str):
+    """A function from a text column to its token ids and the text decoded from them (ids, decoded)."""
     definition = _definition(spark, path)
+    encode, decode = _encode(definition), _decode(definition)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
+    return lambda column: F.arrow_udf(both, "ids array<int>, decoded string").asNondeterministic()(column)
+
+
+def _encode(definition):
     def encode(texts: pa.Array) -> pa.Array:
         chunks = _chunks(definition.value)
         data, bounds = text_bytes(texts)
@@ -125,8 +147,7 @@ def encoder(spark: SparkSession, path: str):
         ends = np.concatenate([[0], np.cumsum(np.concatenate([*counts, []]))])
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(ids))
 
-    # Not marked as deterministic, so that Spark encodes once however often the ids are used.
-    return lambda column: F.arrow_udf(encode, "array<int>").asNondeterministic()(column)
+    return encode
 
 
 def _borders(text: np.ndarray) -> np.ndarray:
@@ -143,10 +164,7 @@ def _borders(text: np.ndarray) -> np.ndarray:
                                      sure[np.searchsorted(sure, cuts, "right") - 1]]))
 
 
-def decoder(spark: SparkSession, path: str):
-    """A function from a column of token ids to the text they stand for, special tokens included."""
-    definition = _definition(spark, path)
-
+def _decode(definition):
     def decode(ids: pa.Array) -> pa.Array:
         tokenizer = _chunks(definition.value).tokenizer
         offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
@@ -159,7 +177,4 @@ def decoder(spark: SparkSession, path: str):
             low = high
         return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
-    def decoded(column: Column) -> Column:
-        return F.arrow_udf(decode, "string")(column)
-
-    return decoded
+    return decode

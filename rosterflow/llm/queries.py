@@ -26,12 +26,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, per document."""
-    path = tokenizer or tokenizer_file()
-    ids = _table(spark, folder, "documents").select("doc_id", bpe.encoder(spark, path)("text").alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoder(spark, path)("ids"), 256).alias("decoded_sha256"))
+    both = bpe.round_trip(spark, tokenizer or tokenizer_file())
+    ids = F.col("found.ids")
+    return _table(spark, folder, "documents").select("doc_id", both("text").alias("found")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

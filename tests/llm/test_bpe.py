@@ -27,6 +27,9 @@ def test_ids_and_decoded_text_equal_the_tokenizer(spark, texts):
     rows = (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
             .select("doc_id", bpe.encoder(spark, FILE)("text").alias("ids"))
             .select("*", bpe.decoder(spark, FILE)("ids").alias("decoded")).collect())
+    both = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(
+        "doc_id", bpe.round_trip(spark, FILE)("text").alias("both")).select("doc_id", "both.*").collect()
+    assert both == rows
     assert len(rows) == len(texts)
     for row in rows:
         ids = whole.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
