@@ -98,6 +98,11 @@ PORTFOLIO_CHANGED = "CAMBIA_CARTERA"
 STAFF_CHANGED = "CAMBIA_DOTACIÓN"
 NO_CHANGE = "SIN_CAMBIO"
 
+# How a client is served over time: in every week since the first, again after a gap, or no longer.
+STABLE = "ESTABLE"
+RECURRENT = "RECURRENTE"
+TRANSITORY = "TRANSITORIO"
+
 
 @dataclass(frozen=True)
 class ModelConfig:

@@ -9,18 +9,21 @@ needs the cleaned rows of some input files writes them to the shared folder name
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterflow.plans import export, rebuild, reports
+from rosterflow.plans import audits, export, rebuild, refresh, reports, validation
 from rosterflow.plans.model import RosterModel
 from rosterflow.sources import sinks
-from rosterflow.sources.readers import read_table
+from rosterflow.sources.readers import ROSTERS, read_inputs, read_table
 from rosterflow.streaming import points_stream
 
 
-def _model(spark: SparkSession, location: str, period: str | None = None) -> RosterModel:
-    return RosterModel.from_path(spark, location, fact_dir=_work_folder(spark, "facts", location), period=period)
+def _model(spark: SparkSession, location: str, period: str | None = None, roster: str = "given") -> RosterModel:
+    return RosterModel.from_path(spark, location, fact_dir=_work_folder(spark, "facts", location), period=period,
+                                 roster=roster)
 
 
 def _dataset(name: str):
@@ -118,11 +121,38 @@ check_service_bound = _dataset("check_service_bound")
 check_composition = _dataset("check_composition")
 
 
-def model_validation(spark: SparkSession, location: str) -> DataFrame:
-    """The quality gate's seven counters and ``passed``; reading it fails when the gate
-    fails, with the counters in the error message."""
-    from rosterflow.plans.validation import enforce
-    return enforce(_model(spark, location).get("model_validation"))
+def model_validation(spark: SparkSession, location: str, require_valid: bool = False) -> DataFrame:
+    """The quality gate's seven counters and ``passed`` for the given roster and the clean one. With
+    ``require_valid``, reading the result fails if a roster fails the gate."""
+    gates = [_model(spark, location, roster=roster).get("model_validation")
+             .select(F.lit(roster).alias("roster"), "*") for roster in ROSTERS]
+    rows = reduce(DataFrame.unionByName, gates)
+    return validation.enforce(rows) if require_valid else rows
+
+
+# Tenure, retention and turnover.
+client_tenure = _dataset("client_tenure")
+store_retention = _dataset("store_retention")
+modality_migration = _dataset("modality_migration")
+assignment_turnover = _dataset("assignment_turnover")
+
+# Audits of the delivered files.
+file_audit = _dataset("file_audit")
+
+
+def name_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Chains, clients, regions, routes and people that occur in several spellings."""
+    return audits.name_variants(_model(spark, location).get("normalize_roster"))
+
+
+def row_defects(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Quarantine list of the rows behind ERROR checks, written to a table of its own (a new folder
+    under ``target``) and read back."""
+    m = RosterModel.from_path(spark, location)
+    defects = audits.row_defects(m.inputs.raw, m.get("valid_sources"))
+    path = f"{target or _work_folder(spark, 'row_defects', location)}/{sinks.new_run_id()}"
+    sinks.write_table(defects, path)
+    return spark.read.schema(defects.schema).parquet(path)
 
 
 # Reports of the latest period.
@@ -163,8 +193,6 @@ def check_expected(spark: SparkSession, location: str,
     """Compare ``company_monthly`` field by field with expected rows: floats within 1e-4,
     other values exactly. By default the expected rows are the company_weekly values of each
     month's closing week, so every mismatch is a month close that disagrees with its week."""
-    from pyspark.sql import functions as F
-
     from rosterflow.operators.checks import check_expected as compare
     m = _model(spark, location)
     closes = ["volume", "stores", "points", "clients", "people", "routes"]
@@ -180,10 +208,45 @@ def check_expected(spark: SparkSession, location: str,
     return compare(actual, expected, ["period_year", "period_month"])
 
 
-def model_rebuild(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Rebuild, validate and publish the whole model (fails when the gate fails)."""
+def model_rebuild(spark: SparkSession, location: str, target: str | None = None,
+                  roster: str | None = None) -> DataFrame:
+    """Rebuild, validate and publish the clean roster and then the given one at one target. A roster
+    that fails the gate is not published; if ``roster`` names it alone, its failure is an error."""
     target = target or _work_folder(spark, "model", location)
-    return rebuild.model_rebuild(RosterModel.from_path(spark, location), target)
+    if roster:
+        return rebuild.model_rebuild(RosterModel.from_path(spark, location, roster=roster), target)
+    models = {name: RosterModel.from_path(spark, location, roster=name) for name in ("clean", "given")}
+    return rebuild.rebuild_rosters(models, target)
+
+
+def period_report(spark: SparkSession, location: str, period: str | None = None,
+                  target: str | None = None) -> DataFrame:
+    """The management page of one week, the latest by default, answered from the published model.
+
+    The clean roster is rebuilt and published first, unless ``target`` names a published model. There
+    are no rows for an unknown week or if nothing could be published."""
+    if target is None:
+        target = f"{_work_folder(spark, 'page', location)}/{sinks.new_run_id()}"
+        model = RosterModel.from_path(spark, location, roster="clean")
+        _, gate = rebuild.rebuild_and_validate(model, target)
+        if not gate["passed"]:
+            return reports.period_report(model.get, period).limit(0)
+    paths = sinks.published_paths(spark, target)
+    return reports.period_report(lambda name: spark.read.parquet(paths[name]), period)
+
+
+def model_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Weekly volumes brought up to date with the files that have arrived, and which weeks late files
+    restated. The first half of the files by load time is taken in one run, the rest in another.
+
+    Name a ``target`` to keep the model between calls: each then takes only files that are new since."""
+    target = target or f"{_work_folder(spark, 'refresh', location)}/{sinks.new_run_id()}"
+    inputs = read_inputs(spark, location)
+    half = inputs.manifest.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    if half is not None:
+        refresh.refresh(inputs.raw, inputs.manifest, target, until=half)
+    refresh.refresh(inputs.raw, inputs.manifest, target)
+    return refresh.refreshed_weeks(spark, target)
 
 
 def detail_csv_export(spark: SparkSession, location: str, dataset: str = "point_movements",
@@ -196,11 +259,12 @@ def detail_csv_export(spark: SparkSession, location: str, dataset: str = "point_
 
 def snapshot_stream_points(spark: SparkSession, location: str,
                            sink: str | None = None) -> DataFrame:
-    """Consolidate the snapshot rows as a stream into weekly points and return the current
-    state; rerunning resumes from the checkpoint without counting any row twice."""
-    root = sink or _work_folder(spark, "stream_points", location)
+    """Consolidate the snapshot rows as a stream into weekly points and return the current state.
+
+    Name a ``sink`` to keep the state between calls: each then resumes from the checkpoint there,
+    without counting any row twice."""
+    root = sink or f"{_work_folder(spark, 'stream_points', location)}/{sinks.new_run_id()}"
     manifest = read_table(spark, location, "file_manifest")
     points_stream.run_points_stream(spark, f"{location.rstrip('/')}/snapshot_rows*.parquet",
-                                    manifest,
                                     f"{root}/sink", f"{root}/checkpoint")
-    return points_stream.read_stream_points(spark, f"{root}/sink")
+    return points_stream.read_stream_points(spark, f"{root}/sink", manifest)

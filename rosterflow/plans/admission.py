@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.config import PERSON_ROW, STATE_ROW, UNCLASSIFIED, ModelConfig
@@ -35,28 +38,33 @@ ROSTER_TEXT = {
 }
 
 
+def admission_rules(config: ModelConfig = ModelConfig()) -> dict[str, Column]:
+    """What an admitted file fulfils, by rule: all required columns, no errors, a status other than
+    ERROR, a plausible period, and a month folder such as ``06 - JUNIO``. Each is true or false."""
+    folder = F.substring_index(F.translate("relative_path", "\\", "/"), "/", 1)
+    rules = {
+        "columns": F.col("required_columns_ok") == 1,
+        "errors": F.coalesce("error_count", F.lit(0)) == 0,
+        "status": F.col("status") != "ERROR",
+        "period": F.col("period_year").isNotNull() & F.col("period_month").between(1, 12)
+        & F.col("period_week").between(1, 6),
+        "folder": folder.rlike(config.period_folder_pattern),
+    }
+    return {name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
+
+
 def valid_sources(manifest: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Admitted weekly files with their period order and period folder.
 
-    A file is admitted when all required columns were found, it has no errors, a status other
-    than ERROR, and a plausible period; its first path segment must look like ``06 - JUNIO``.
-    A file registered twice stays twice.
+    A file is admitted when it fulfils every one of the ``admission_rules``. A file registered twice
+    stays twice.
     """
     path = F.translate(F.col("relative_path"), "\\", "/")
     folder = F.substring_index(path, "/", 1)
     return (
         manifest
         .withColumn("period_folder", folder)
-        .filter(
-            (F.col("required_columns_ok") == 1)
-            & (F.coalesce(F.col("error_count"), F.lit(0)) == 0)
-            & F.col("status").isNotNull()
-            & (F.col("status") != "ERROR")
-            & F.col("period_year").isNotNull()
-            & F.col("period_month").between(1, 12)
-            & F.col("period_week").between(1, 6)
-            & F.col("period_folder").rlike(config.period_folder_pattern)
-        )
+        .filter(reduce(and_, admission_rules(config).values()))
         .withColumn("period_order", period_order("period_year", "period_month", "period_week"))
         .select(*VALID_SOURCE_COLUMNS)
     )
@@ -109,7 +117,15 @@ def normalize_roster(raw: DataFrame, sources: DataFrame,
     Rows are matched to admitted manifest rows by ``source_path``, so a file registered twice
     doubles its rows (the duplicate check reports it). Period columns come from the row itself.
     """
-    admitted = sources.select("source_path")
+    return cleaned_rows(raw, config).join(sources.select("source_path"), "source_path").select(
+        "id", "source_path", "source_row_excel", "period_year", "period_month", "period_week",
+        "period_label", "period_order", *ROSTER_TEXT, "frequency", "route", "person", "day_total",
+        "modality", "row_type", "store_state", "loaded_at")
+
+
+def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Roster rows with trimmed text, typed frequency, modality, row type and store state, of
+    admitted files and others alike."""
     day_total = sum((F.coalesce(F.col(d), F.lit(0.0)) for d in DAY_COLUMNS), F.lit(0.0))
     rows = raw.select(
         "id", "source_path", "source_row_excel",
@@ -121,10 +137,9 @@ def normalize_roster(raw: DataFrame, sources: DataFrame,
         day_total.alias("day_total"),
         "loaded_at",
     )
-    joined = rows.join(admitted, "source_path")
     route_upper = F.upper(F.col("route"))
     state = classify_store_state(route_upper, config)
-    return joined.select(
+    return rows.select(
         "id", "source_path", "source_row_excel",
         "period_year", "period_month", "period_week", "period_label",
         period_order("period_year", "period_month", "period_week").alias("period_order"),

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from rosterflow.plans import (
     admission,
+    audits,
     company,
     dimensions,
+    loyalty,
     movements,
     people,
     points,
@@ -235,6 +237,28 @@ def _service_snapshot(m: RosterModel):
                                      m.get("service_weekly"), m.get("modality_weekly"))
 
 
+# -- tenure, retention and turnover ----------------------------------------------------------
+
+@dataset("client_tenure")
+def _client_tenure(m: RosterModel):
+    return loyalty.client_tenure(_weeks(m, "points_weekly"), m.get("period_calendar"))
+
+
+@dataset("store_retention")
+def _store_retention(m: RosterModel):
+    return loyalty.store_retention(_weeks(m, "points_weekly"), m.get("period_calendar"))
+
+
+@dataset("modality_migration")
+def _modality_migration(m: RosterModel):
+    return loyalty.modality_migration(m.get("point_movements"))
+
+
+@dataset("assignment_turnover")
+def _assignment_turnover(m: RosterModel):
+    return loyalty.assignment_turnover(_weeks(m, "assignments_weekly"), m.get("period_calendar"))
+
+
 # -- quality --------------------------------------------------------------------------------
 
 @dataset("roster_check_counts")
@@ -307,6 +331,11 @@ def _quality_report(m: RosterModel):
         m.get("qa_bridge_mismatch"))
 
 
+@dataset("file_audit")
+def _file_audit(m: RosterModel):
+    return audits.file_audit(m.inputs.manifest, m.inputs.raw, m.inputs.issues, m.config)
+
+
 @dataset("model_metadata")
 def _model_metadata(m: RosterModel):
     return quality.model_metadata(m.inputs.manifest, m.get("valid_sources"),

@@ -43,8 +43,9 @@ class RosterModel:
     @classmethod
     def from_path(cls, spark: SparkSession, location: str, fmt: str = "parquet",
                   config: ModelConfig | None = None,
-                  fact_dir: str | None = None, period: str | None = None) -> RosterModel:
-        return cls(read_inputs(spark, location, fmt), config, fact_dir, period)
+                  fact_dir: str | None = None, period: str | None = None,
+                  roster: str = "given") -> RosterModel:
+        return cls(read_inputs(spark, location, fmt, roster), config, fact_dir, period)
 
     # -- dataset access ---------------------------------------------------------------------
 

@@ -9,14 +9,13 @@ published is touched until the gate passes; publishing is one append to the publ
 
 from __future__ import annotations
 
-import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from rosterflow.plans.model import RosterModel
-from rosterflow.plans.validation import assert_valid
+from rosterflow.plans.validation import require_passed
 from rosterflow.sources import sinks
 
 # The cleaned rows are written in folders by period; other point-level datasets are written
@@ -50,6 +49,8 @@ PUBLISHED = [name for stage in STAGES for name in stage]
 
 RESULT_SCHEMA = StructType([StructField("dataset", StringType(), False),
                             StructField("row_count", LongType(), False)])
+ROSTERS_SCHEMA = StructType([StructField("roster", StringType(), False), *RESULT_SCHEMA.fields,
+                             StructField("published", BooleanType(), False)])
 
 
 def _write_one(model: RosterModel, name: str, run_root: str) -> tuple[str, str, int]:
@@ -87,33 +88,37 @@ def build_datasets(model: RosterModel, run_root: str, names: list[str] | None =
     return written
 
 
+def rebuild_and_validate(model: RosterModel, target: str) -> tuple[list[tuple[str, str, int]], dict]:
+    """Write every dataset to a new run folder under ``target`` and publish the run if it passes
+    the gate. Returns (name, path, row count) per dataset and the gate's counters."""
+    run_id = sinks.new_run_id()
+    written = build_datasets(model, f"{target.rstrip('/')}/runs/{run_id}")
+    gate = model.get("model_validation").first().asDict()
+    if gate["passed"]:
+        sinks.append_publication(model.spark, target, run_id, written)
+        sinks.register_views(model.spark, target)
+    return written, gate
+
+
 def model_rebuild(model: RosterModel, target: str) -> DataFrame:
     """Rebuild, validate and publish the model under ``target``.
 
     Raises :class:`rosterflow.plans.validation.ValidationError` (and publishes nothing) when
     the gate fails. Returns one row per published dataset with its row count.
     """
-    spark: SparkSession = model.spark
-    run_id = sinks.new_run_id()
-    written = build_datasets(model, f"{target.rstrip('/')}/runs/{run_id}")
-    assert_valid(model.get("model_validation"))
-    sinks.append_publication(spark, target, run_id, written)
-    sinks.register_views(spark, target)
-    return spark.createDataFrame([(n, c) for n, _, c in written], RESULT_SCHEMA)
-
-
-def timed_rebuild(model: RosterModel, target: str) -> dict:
-    """Rebuild and validate, reporting seconds spent building and validating and whether the
-    gate passed; publishes only when it passed."""
-    spark = model.spark
-    run_id = sinks.new_run_id()
-    t0 = time.perf_counter()
-    written = build_datasets(model, f"{target.rstrip('/')}/runs/{run_id}")
-    t1 = time.perf_counter()
-    gate = model.get("model_validation").first().asDict()
-    t2 = time.perf_counter()
-    if gate["passed"]:
-        sinks.append_publication(spark, target, run_id, written)
-    return {"build_sec": t1 - t0, "validate_sec": t2 - t1, "datasets": len(written),
-            "passed": bool(gate["passed"]), "gate": gate, "run_id": run_id,
-            "written": written}
+    written, gate = rebuild_and_validate(model, target)
+    require_passed(gate)
+    return model.spark.createDataFrame([(n, c) for n, _, c in written], RESULT_SCHEMA)
+
+
+def rebuild_rosters(models: dict[str, RosterModel], target: str) -> DataFrame:
+    """Rebuild several rosters one after another at one ``target``.
+
+    A roster that fails the gate leaves the publication of an earlier one in place. Returns one row
+    per roster and dataset: its row count and whether the roster was published."""
+    rows = []
+    for roster, model in models.items():
+        written, gate = rebuild_and_validate(model, target)
+        rows += [(roster, name, count, gate["passed"]) for name, _, count in written]
+    spark = next(iter(models.values())).spark
+    return spark.createDataFrame(rows, ROSTERS_SCHEMA)

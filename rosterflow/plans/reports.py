@@ -8,6 +8,7 @@ the calendar so that nothing is collected to the driver.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -84,6 +85,21 @@ def report_quality(report: DataFrame, calendar: DataFrame,
     ).select("period_label", "severity", "check_name", "affected_count", "detail")
 
 
+def period_report(read: Callable[[str], DataFrame], period: str | None = None) -> DataFrame:
+    """The management page of one period: load, share and position by chain, client, region, service
+    and core modality. ``read`` gives a published dataset by its name."""
+    calendar = read("period_calendar")
+    parts = [for_period(read(f"{name}_weekly"), calendar, period).select(
+        F.lit(name).alias("report"), F.col(name).alias("name"), F.col(load).alias("load"), "share_pct", "stores",
+        "points") for name, load in (("chain", "volume"), ("client", "volume"), ("region", "volume"),
+                                     ("service", "countable_load"))]
+    core = report_service_mix(read("modality_weekly"), calendar, period).select(
+        F.lit("core").alias("report"), F.col("modality").alias("name"), "load", "share_pct", "stores", "points")
+    position = F.row_number().over(Window.partitionBy("report").orderBy(F.col("load").desc(), "name"))
+    return reduce(DataFrame.unionByName, parts, core).select(
+        "report", "name", position.alias("position"), "load", "share_pct", "stores", "points")
+
+
 def report_snapshot(snapshot: DataFrame, period: str | None = None) -> DataFrame:
     """The executive snapshot row for a requested period; empty unless it is the latest."""
     return snapshot if period is None else snapshot.filter(F.col("period_label") == period)

@@ -16,6 +16,11 @@ class RosterInputs:
     issues: DataFrame
 
 
+# Roster name -> its manifest and its rows; the loader's findings serve both. ``clean`` is the
+# corrected delivery of the same files.
+ROSTERS = {"given": ("file_manifest", "snapshot_rows"), "clean": ("clean_manifest", "clean_rows")}
+
+
 def input_path(location: str, name: str, fmt: str = "parquet") -> str:
     location = location.rstrip("/")
     return f"{location}/{name}.{fmt}" if fmt == "parquet" else f"{location}/{name}"
@@ -27,11 +32,13 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return spark.read.schema(INPUT_SCHEMAS[name]).format(fmt).load(input_path(location, name, fmt))
 
 
-def read_inputs(spark: SparkSession, location: str, fmt: str = "parquet") -> RosterInputs:
-    """Scan the manifest, the snapshot rows and the loader findings under ``location``."""
+def read_inputs(spark: SparkSession, location: str, fmt: str = "parquet",
+                roster: str = "given") -> RosterInputs:
+    """Scan the manifest and rows of ``roster`` and the loader findings under ``location``."""
+    manifest, rows = ROSTERS[roster]
     return RosterInputs(
-        manifest=read_table(spark, location, "file_manifest", fmt),
-        raw=read_table(spark, location, "snapshot_rows", fmt),
+        manifest=read_table(spark, location, manifest, fmt),
+        raw=read_table(spark, location, rows, fmt),
         issues=read_table(spark, location, "load_issues", fmt),
     )
 
@@ -39,5 +46,4 @@ def read_inputs(spark: SparkSession, location: str, fmt: str = "parquet") -> Ros
 def read_catalog_inputs(spark: SparkSession, database: str | None = None) -> RosterInputs:
     """Read the three inputs from catalog tables of the same names."""
     prefix = f"{database}." if database else ""
-    tables = {name: spark.table(prefix + name) for name in INPUT_SCHEMAS}
-    return RosterInputs(tables["file_manifest"], tables["snapshot_rows"], tables["load_issues"])
+    return RosterInputs(*(spark.table(prefix + name) for name in (*ROSTERS["given"], "load_issues")))

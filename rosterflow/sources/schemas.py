@@ -92,4 +92,6 @@ INPUT_SCHEMAS = {
     "file_manifest": MANIFEST_SCHEMA,
     "snapshot_rows": SNAPSHOT_SCHEMA,
     "load_issues": ISSUES_SCHEMA,
+    "clean_manifest": MANIFEST_SCHEMA,
+    "clean_rows": SNAPSHOT_SCHEMA,
 }

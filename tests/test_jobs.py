@@ -57,6 +57,27 @@ def test_failed_rebuild_keeps_previous_publication(spark, scratch):
     assert sinks.published_paths(spark, target) == before
 
 
+def test_both_rosters_are_rebuilt_and_only_the_valid_one_answers(spark, data_root, scratch):
+    folder, target = os.path.join(data_root, "sf0.001"), f"{scratch}/model"
+    gates = {r.roster: r.passed for r in jobs.model_validation(spark, folder).collect()}
+    assert gates == {"given": False, "clean": True}
+    rows = jobs.model_rebuild(spark, folder, target).collect()
+    assert sorted((r.roster, r.dataset, r.published) for r in rows) == sorted(
+        (roster, name, passed) for roster, passed in gates.items() for name in rebuild.PUBLISHED)
+    counts = {r.dataset: r.row_count for r in rows if r.published}
+    assert sinks.read_published(spark, target, "points_weekly").count() == counts["points_weekly"]
+    page = jobs.period_report(spark, folder, target=target).collect()
+    for report in ("chain", "client", "region", "service", "core"):
+        part = sorted((r for r in page if r.report == report), key=lambda r: r.position)
+        assert [(-r.load, r.name) for r in part] == sorted((-r.load, r.name) for r in part)
+        assert abs(sum(r.share_pct for r in part) - 100) < 0.01
+    assert jobs.period_report(spark, folder, "2031-01-S1", target).isEmpty()
+    with pytest.raises(ValidationError):
+        jobs.model_rebuild(spark, folder, target, roster="given")
+    with pytest.raises(Exception, match="model validation failed"):
+        jobs.model_validation(spark, folder, require_valid=True).collect()
+
+
 def test_csv_export_round_trip(spark, scratch):
     model = fixture_model(spark)
     result, path = export.detail_csv_export(model, "point_movements", "2026-02-S1", scratch)
@@ -98,9 +119,9 @@ def test_stream_equals_points_weekly_and_resumes(spark, sf001, scratch):
     manifest = read_table(spark, sf001, "file_manifest")
     raw_path = f"{sf001}/snapshot_rows*.parquet"
     sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    points_stream.run_points_stream(spark, raw_path, manifest, sink, ckpt)
-    points_stream.run_points_stream(spark, raw_path, manifest, sink, ckpt)
-    streamed = points_stream.read_stream_points(spark, sink)
+    points_stream.run_points_stream(spark, raw_path, sink, ckpt)
+    points_stream.run_points_stream(spark, raw_path, sink, ckpt)
+    streamed = points_stream.read_stream_points(spark, sink, manifest)
     batch = jobs.points_weekly(spark, sf001).select(*streamed.columns)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
