@@ -20,6 +20,9 @@ from rosterflow.llm.words import ALPHANUMERIC, text_bytes, word_hashes
 
 WORD_BUCKETS = 1 << 15
 FACT_BUCKETS = 1 << 10
+#: Words are told apart by their first bytes, so that inflected forms teach the same weight.
+STEM_BYTES = 4
+STEM_WEIGHT = 0.6
 #: Bytes counted for the style of a text: capitals, digits, and groups of signs.
 _SIGNS = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,", b"!?", b"|<>{}[]\\=_", b"*#$%&@^~", b"\n", b" ")
 _STYLE = np.zeros((256, len(_SIGNS)), np.float32)
@@ -38,7 +41,7 @@ class _Linear:
         values = self.weights[rows.columns] * rows.values
         return np.bincount(rows.owner, values, len(rows)) + self.weights[-1]
 
-    def fit(self, rows: _Rows, good: np.ndarray, steps: int = 150, rate: float = 0.3, decay: float = 1e-4) -> None:
+    def fit(self, rows: _Rows, good: np.ndarray, steps: int = 400, rate: float = 0.3, decay: float = 1e-4) -> None:
         self.weights[:] = 0
         seen = np.full(len(self.weights), 1e-8)
         if not len(good):
@@ -71,11 +74,15 @@ class _Rows:
 
 
 def _text_rows(texts: pa.Array) -> _Rows:
-    """Word counts over the root of the text's length, and shares of signs."""
+    """Which word stems a text has, and its shares of signs.
+
+    A stem counts once, however long the text is: a few insults make a long text toxic as well."""
     data, bounds = text_bytes(texts)
     words, first = word_hashes(data, bounds, ALPHANUMERIC)
-    counts = np.diff(first)
-    owner = np.repeat(np.arange(len(texts)), counts)
+    stems, _ = word_hashes(data, bounds, ALPHANUMERIC, STEM_BYTES)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    owner, stems = np.divmod(np.unique(owner * WORD_BUCKETS + (stems % np.uint64(WORD_BUCKETS)).astype(np.int64)),
+                             WORD_BUCKETS)
     styles = np.zeros((len(texts), _STYLES), np.float32)
     for i in range(len(texts)):
         signs = np.bincount(data[bounds[i]:bounds[i + 1]], minlength=256).astype(np.float32) @ _STYLE
@@ -84,9 +91,8 @@ def _text_rows(texts: pa.Array) -> _Rows:
         shares = signs / size
         styles[i] = [*shares, *(shares > 0.03), len(np.unique(own)) / max(len(own), 1), len(own) * 5 / size,
                      min(np.log1p(len(own)) / 10, 1), 1]
-    return _Rows(np.concatenate([(words % np.uint64(WORD_BUCKETS)).astype(np.int64),
-                                 np.tile(np.arange(_STYLES) + WORD_BUCKETS, len(texts))]),
-                 np.concatenate([1 / np.sqrt(np.maximum(counts, 1))[owner], styles.ravel()]),
+    return _Rows(np.concatenate([stems, np.tile(np.arange(_STYLES) + WORD_BUCKETS, len(texts))]),
+                 np.concatenate([np.full(len(stems), STEM_WEIGHT), styles.ravel()]),
                  np.concatenate([owner, np.repeat(np.arange(len(texts)), _STYLES)]), len(texts))
 
 
@@ -122,6 +128,7 @@ class QualityModel:
         ``docs`` needs doc_id and text, and may have source and lang; ``labels`` needs doc_id and
         is_good. In each of ``rounds``, documents that one view is ``sure`` about teach the other.
         Without labels the model accepts every document."""
+        docs = docs.select(*(c for c in ("doc_id", "text", "source", "lang") if c in docs.columns))
         drawn = (labels.filter("doc_id IS NOT NULL AND is_good IS NOT NULL").groupBy("doc_id")
                  .agg(F.min("is_good").alias("is_good")).orderBy(F.xxhash64("doc_id")).limit(labelled))
         others = (docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").filter("doc_id IS NOT NULL")

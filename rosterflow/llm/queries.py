@@ -92,8 +92,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "url", text.alias("text"), F.char_length(text).cast("long").alias("n_chars"))
 
 
-#: Documents with a lower probability of being good are rejected.
-LEAST_QUALITY = 0.5
+#: Documents with a lower probability of being good are rejected; losing a good one costs more than keeping a poor one.
+LEAST_QUALITY = 0.25
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,10 +77,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray,
-                alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, alphabet: Alphabet,
+                stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word.
 
+    With ``stem``, a word counts by its first ``stem`` bytes, so that inflected forms are one.
     No word crosses the border of two texts. The second array has one entry more than there
     are texts."""
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -97,6 +98,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray,
         opens[borders] = inside[borders]
         closes[borders - 1] = inside[borders - 1]
         start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+        if stem:
+            stop = np.minimum(stop, start + stem)
         up, down = _POWERS.upto(len(piece))
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(alphabet.value[piece] * up, out=total[1:])
