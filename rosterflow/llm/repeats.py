@@ -10,7 +10,11 @@ through their first ``length`` bytes, and only where a repeat is possible:
    passes on only its first of each kind, so that common passages and copies stay small.
 3. What is left are strings in differing surroundings. Their windows are ordered by most
    significant digits first, eight bytes a pass; groups of one drop out, and the groups left
-   after the last pass are the windows that occur more than once."""
+   after the last pass are the windows that occur more than once.
+
+A string that stands in very many surroundings, such as a line of most texts, would bring them all
+to one task. Its windows are filed one by one instead, each under a hash of its own, so that equal
+ones still meet and the second step settles them."""
 
 from __future__ import annotations
 
@@ -27,6 +31,11 @@ from rosterflow.llm.words import PIECE_BYTES, mixed, rolling_hashes, text_bytes
 
 #: Length of the strings under which windows are filed.
 KEY_BYTES = 32
+#: From about so many surroundings on, the windows of a string are filed one by one. Ordering those of
+#: one string takes up to 69 windows of about 80 bytes for each surrounding, here some 20 MB.
+FREQUENT = 4096
+#: One text in so many tells which strings these are.
+SAMPLED = 16
 
 #: An entry covers the windows that start from ``low`` to ``high``; ``key_at`` is where its string is.
 _ENTRY = "key long, whole long, doc_id long, low int, high int, key_at int"
@@ -44,8 +53,7 @@ def repeated_spans(docs: DataFrame, *, length: int = 100) -> DataFrame:
     if length <= KEY_BYTES:
         raise ValueError(f"length must be above {KEY_BYTES}")
     texts = docs.select("doc_id", "text").filter(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
-    entries = texts.mapInArrow(lambda b: _entries(b, length), _ENTRY + ", kind int")
-    judged = written(entries.repartition("key").mapInArrow(_judged, _ENTRY + ", kind int"), "entries")
+    judged = written(_dealt(texts, length).repartition("key").mapInArrow(_judged, _ENTRY + ", kind int"), "entries")
     asked = judged.filter(F.col("kind") == _ASKED).groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "low", "high")).alias("asked"))
     windows = (texts.join(asked.hint("merge"), "doc_id").mapInArrow(
@@ -67,7 +75,20 @@ def without_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
                     .otherwise(kept("text", "spans")).alias("kept")))
 
 
-def _entries(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _dealt(texts: DataFrame, length: int) -> DataFrame:
+    """The entries of all texts, none of whose keys has very many that differ.
+
+    The sample decides only how windows are filed. Any choice gives the same spans."""
+    def entries(of: DataFrame, frequent: np.ndarray) -> DataFrame:
+        return of.mapInArrow(lambda b: _entries(b, length, frequent), _ENTRY + ", kind int")
+
+    sample = entries(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0), np.zeros(0, np.uint64))
+    frequent = (sample.filter(F.col("kind") == _ASKED).groupBy("key").agg(F.count("*").alias("n"))
+                .filter(F.col("n") * SAMPLED >= FREQUENT).select("key").collect())
+    return entries(texts, np.sort(np.array([r["key"] for r in frequent], np.int64).view(np.uint64)))
+
+
+def _entries(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = text_bytes(batch["text"])
         ids = batch["doc_id"].to_numpy()
@@ -75,20 +96,29 @@ def _entries(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         for i in np.argsort(ids, kind="stable"):
             text = data[bounds[i]:bounds[i + 1]]
             for at in range(0, len(text) - length + 1, PIECE_BYTES):
-                key, whole, low, high, key_at = _filed(text[at:at + PIECE_BYTES + length - 1], length)
+                key, whole, low, high, key_at = _filed(text[at:at + PIECE_BYTES + length - 1], length, frequent)
                 parts.append((key, whole, np.full(len(key), ids[i]), low + at, high + at, key_at + at))
         if parts:
             yield from _settled([np.concatenate(column) for column in zip(*parts, strict=True)])
 
 
-def _filed(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same smallest string: its hash, that of the run, and the places."""
+def _filed(text: np.ndarray, length: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows with the same smallest string: its hash, that of the run, and the places.
+
+    Under ``frequent`` strings (sorted hashes), each window is a run with a hash of its own as key."""
     keys = rolling_hashes(text, KEY_BYTES)
     span = length - KEY_BYTES + 1
     ranked = (keys & np.uint64(~0xFFFFFF & (1 << 64) - 1)) | np.arange(len(keys), dtype=np.uint64)
     smallest = _lowest(ranked, span)
     at = (smallest & np.uint64(0xFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
+    names = keys[at[first]]
+    alone = np.searchsorted(frequent, names, "right") > np.searchsorted(frequent, names)
+    if alone.any():
+        sizes = np.where(alone, np.diff(first, append=len(at)), 1)
+        alone = np.repeat(alone, sizes)
+        first = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(len(alone))
+        names = np.where(alone, rolling_hashes(text, length)[first], keys[at[first]])
     last = np.append(first[1:], len(at)) - 1
     at = at[first]
     # Two strings of KEY_BYTES at fixed places, and those between, tell the whole run.
@@ -96,7 +126,7 @@ def _filed(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     stop = last + length - KEY_BYTES + 1
     whole = mixed((sums[stop] - sums[first]) * _places(len(keys), back=True)[first]
                   + ((stop - first) * 65536 + at - first).astype(np.uint64))
-    return keys[at].view(np.int64), whole.view(np.int64), first, last, at
+    return names.view(np.int64), whole.view(np.int64), first, last, at
 
 
 def _places(n: int, back: bool = False) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from rosterflow.llm import repeats
 from rosterflow.llm.repeats import equal_windows, without_repeats
 
 
@@ -51,6 +52,22 @@ def test_kept_bytes_equal_a_search_of_every_window(spark):
         assert all(a.end < b.start for a, b in zip(row.spans, row.spans[1:]))
 
 
+def test_line_in_many_surroundings_is_dealt_to_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FREQUENT", 20)
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    rng = random.Random(3)
+    # Made-up texts around one line, some of them with the same words beside it.
+    line = "".join(rng.choices("abcdefgh ", k=80))
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=90)) + rng.choice(["same words before ", "", "x"]) + line
+             + rng.choice(["same words after it ", "", "y"]) + "".join(rng.choices("abcdefgh ", k=90))) for i in range(300)]
+    rows += [(1000 + i, t) for i, t in made_up_texts()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: bytes(r.kept) for r in without_repeats(docs).collect()} == brute_force(rows, 100)
+
+    dealt = repeats._dealt(docs.filter("doc_id < 1000"), 100).filter("kind = 0")
+    assert dealt.groupBy("key").agg({"whole": "approx_count_distinct"}).agg({"approx_count_distinct(whole)": "max"}).first()[0] < 20
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = "".join(map(str, range(100)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
