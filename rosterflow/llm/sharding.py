@@ -92,7 +92,10 @@ def _filled(linked: DataFrame, single: DataFrame, total: int, shards: int) -> Da
     room = F.get(F.array(*map(F.lit, counts)), F.col("shard"))
     taken = {r["shard"]: r["n"] for r in ranked.filter(F.col("rank") < room)
              .groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    free = _ranked(ranked.filter(F.col("rank") >= room).drop("rank").unionByName(single)
+    # What is linked is drawn as one, so that its rows are neighbours and go to the same shard.
+    surplus = (ranked.filter(F.col("rank") >= room).drop("rank")
+               .withColumn("draw", F.pmod(F.xxhash64("link", "cell"), F.lit(1 << 30))))
+    free = _ranked(surplus.unionByName(single)
                    .withColumn("class", F.pmod("draw", F.lit(CLASSES))), F.lit(0), total)
     ends, starts, end = [], [], 0
     for shard in range(shards):
