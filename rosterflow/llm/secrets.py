@@ -4,14 +4,15 @@ The fixed forms are an assignment to a name such as ``password`` or ``token``, a
 a run of hexadecimal digits. Further candidates are long runs of key characters. Two Markov models
 judge them, one of random strings and one of ordinary identifiers, each a table of how likely one
 character follows another. A candidate counts as a secret if the first model explains it far better.
-Both models are learned from labelled samples. Only built-in functions are used."""
+Both models are learned from labelled samples: some that are always there, so that texts without any
+fixed form are judged too, and those of the texts. Only built-in functions are used."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Kind, form, the group that must be long enough, and its least length.
@@ -30,6 +31,24 @@ _SYMBOLS = len(ALPHABET) + 1
 #: Natural logarithm of how much likelier a secret must be as a random string.
 LEAST_RATIO = 2.0
 
+#: Words of the ordinary identifiers that are always among the samples.
+WORDS = """about account action address archive article author average backup before between button cache category
+    change client color comment company config content count country create customer data date default delete detail
+    device display document download edition element email error event example export feature field file filter first
+    folder format function gallery general group handler header health history house image import index info input
+    internal item json language last layout level library like link list local main manager market member menu message
+    method model module month name network news number object office order output package page parent people person
+    photo picture place player policy post price private process product profile project public query question read
+    record region report request research response result review sample school search section server service session
+    setting simple size source start state status story street string style summary support system table task team
+    template test text theme thing thumbnail time title total travel type update upload user value version video view
+    water week widget window with work world year annonce avec bonjour dans femme histoire journal maison nouvelle
+    pour produits recherche toujours ville voyage aktuell beitrag bild deutsch erste frage geschichte haus jahr kinder
+    nachrichten schule stadt straße über werden zeit ayuda ciudad como desde empresa gobierno mundo noticias nuestro
+    para persona servicio sobre tiempo trabajo vida"""
+#: How many of each label these are.
+STANDING = 2000
+
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -98,13 +117,28 @@ def _code(value: Column, i: Column) -> Column:
     return F.call_function("locate", F.call_function("substring", value, i, F.lit(1)), F.lit(ALPHABET))
 
 
+def standing_values(spark: SparkSession) -> DataFrame:
+    """Samples for the models that no text is needed for: digests, and words put together as in names and paths."""
+    words = F.split(F.lit(WORDS), r"\s+")
+    number = F.when(F.col("id") % 2 == 0, F.col("id") % 130 + 1900).otherwise(F.col("id") % 100).cast("string")
+    parts = F.array(*(F.get(words, F.pmod(F.xxhash64("id", F.lit(i)), F.size(words)).cast("int")) for i in range(4)), number)
+    names = F.array(*(F.concat_ws(mark, parts) for mark in "_-/"), F.upper(F.concat_ws("_", parts)),
+                    F.concat_ws("", F.transform(parts, F.initcap)))
+    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
+    ids = spark.range(STANDING)
+    return (ids.select(F.substring(digest, 1, 40).alias("value"), F.lit(True).alias("is_random"))
+            .unionByName(ids.select(F.get(names, (F.col("id") % 5).cast("int")).alias("value"), F.lit(False).alias("is_random"))))
+
+
 def labelled_values(docs: DataFrame) -> DataFrame:
-    """Samples for the models: values of the fixed forms, and the other long words of their texts."""
+    """Samples for the models: values of the fixed forms, the other long words of their texts, and
+    those that are always there."""
     found = docs.select("text", known_spans(F.col("text")).alias("spans")).filter(F.size("spans") > 0)
     secret = F.transform("spans", lambda s: s["value"])
     words = F.array_except(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]{6,})"), 1), secret)
     return (found.select(F.explode(secret).alias("value"), F.lit(True).alias("is_random"))
-            .unionByName(found.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))))
+            .unionByName(found.select(F.explode(words).alias("value"), F.lit(False).alias("is_random")))
+            .unionByName(standing_values(docs.sparkSession)))
 
 
 def secret_spans(text: Column, model: RandomnessModel) -> Column:

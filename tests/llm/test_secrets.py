@@ -63,6 +63,11 @@ def test_models_tell_random_strings_from_names(spark):
     assert spans[1].s == []
 
 
-def test_training_without_any_secret(spark):
-    docs = spark.createDataFrame([("nothing here",), (None,)], "text string")
-    assert set(RandomnessModel.train(labelled_values(docs)).ratios) == {0.0}
+def test_random_strings_are_found_where_no_text_has_a_fixed_form(spark):
+    paths = ["/2019/05/how-to-bake-bread-at-home", "wp-content/uploads/2020/11/kitchen-garden", "getElementsByClassName2"]
+    texts = [(s, True) for s in random_strings(200, 5)] + [(s, False) for s in [*ordinary_names(200, 5), *paths]]
+    docs = spark.createDataFrame([*texts, (None, False)], "text string, is_random boolean")
+    model = RandomnessModel.train(labelled_values(docs))
+    rows = docs.select("text", "is_random", secret_spans(F.col("text"), model).alias("spans")).collect()
+    assert sum(r.is_random and len(r.spans) == 1 for r in rows) >= 195
+    assert [r.text for r in rows if r.spans and not r.is_random] == []
