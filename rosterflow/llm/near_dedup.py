@@ -1,9 +1,8 @@
 """Near-duplicate documents: bottom-k sketches propose, full shingle sets decide.
 
 A document is the set of its word n-grams. Its sketch holds the smallest hashes of that set.
-Inverted lists of short runs of retained values bring documents together; the share of common
-values within the union's sketch discards chance meetings, and links are confirmed on the full
-sets. Two sets that share four fifths of their union have a common run of three neighbouring
+Inverted lists of short runs of retained values bring documents together, and links are confirmed
+on the full sets. Two sets that share four fifths of their union have a common run of three neighbouring
 values for certain if the sketch holds both sets whole, and else but for about one pair in ten
 million.
 
