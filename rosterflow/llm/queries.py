@@ -7,16 +7,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import bpe, decontamination, html_text, near_dedup, quality, repeats, secrets, sharding, warc
+from rosterflow.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    near_dedup,
+    quality,
+    repeats,
+    secrets,
+    sharding,
+    token_counts,
+    warc,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A file, by default the byte-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +119,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.QualityModel.train(docs, quality_labels(spark, folder))
     return docs.select("doc_id", model.score(docs).alias("found")).select(
         "doc_id", "found.*", (F.col("found.score") >= LEAST_QUALITY).alias("kept"))
+
+
+#: Tokens that a model takes at once; longer documents have to be split for it.
+MOST_TOKENS = 4096
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Size and number of tokens of every document, and whether they exceed what a model takes at once."""
+    count = token_counts.token_counter(spark, tokenizer or tokenizer_file("piece_bpe_32k.model"))
+    return _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count("text").alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest 32 components of every embedding, each scaled to variance 1: one row a component."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.Whitening.fit(embeddings, components=32)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return model.apply(embeddings).select(
+        "vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
