@@ -130,6 +130,7 @@ class Whitening:
 
         if not self.n:
             return rows.withColumns({"whitened": F.array().cast("array<double>"), "deviation": F.lit(0).cast("decimal(38,0)")})
-        found = F.arrow_udf(whiten, "whitened array<double>, deviation decimal(38,0)")(column)
+        # So marked, it is not run a second time to find out which arrays are empty.
+        found = F.arrow_udf(whiten, "whitened array<double>, deviation decimal(38,0)").asNondeterministic()(column)
         return rows.withColumn("deviation", found).withColumns({"whitened": F.col("deviation.whitened"),
                                                                 "deviation": F.col("deviation.deviation")})
