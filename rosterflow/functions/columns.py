@@ -3,6 +3,7 @@ inside whole-stage code generation; none needs Python at run time."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -43,6 +44,12 @@ def period_order(year: str | Column, month: str | Column, week: str | Column) ->
     return (col(year) * 1000 + col(month) * 10 + col(week)).cast("int")
 
 
+def period_number(label: str) -> int:
+    """``period_order`` of a label such as ``2025-06-S3``; 0 if it is none."""
+    parts = re.fullmatch(r"(\d{4})-(\d{2})-S(\d)", label)
+    return int(parts[1]) * 1000 + int(parts[2]) * 10 + int(parts[3]) if parts else 0
+
+
 def ratio(a: str | Column, b: str | Column, digits: int = 4) -> Column:
     """round(a / b, digits) in doubles; NULL when b is 0 or NULL."""
     b = col(b)

@@ -173,19 +173,28 @@ report_monthly_regions = _dataset("report_monthly_regions")
 report_modalities = _report("report_modalities")
 report_service_mix = _report("report_service_mix")
 report_quality = _report("report_quality")
-report_snapshot = _dataset("report_snapshot")
-top_n_with_others = _report("top_n_with_others")
-route_pressure = _report("route_pressure")
+report_snapshot = _report("report_snapshot")
 first_to_last_change = _dataset("first_to_last_change")
 operational_facts = _dataset("operational_facts")
 
 
+def top_n_with_others(spark: SparkSession, location: str, period: str | None = None, n: int = 8) -> DataFrame:
+    """The ``n`` largest regions of a week (the latest by default) and one row for the rest."""
+    m = _model(spark, location, period)
+    return reports.top_n_with_others(m.get("region_weekly"), m.shown_week, n)
+
+
+def route_pressure(spark: SparkSession, location: str, period: str | None = None, min_routes: int = 2) -> DataFrame:
+    """Regions of a week (the latest by default) by load per route, of those with ``min_routes`` routes or more."""
+    m = _model(spark, location, period)
+    return reports.route_pressure(m.get("service_region_capacity"), m.shown_week, min_routes)
+
+
 def top_k(spark: SparkSession, location: str, dimension: str = "client",
           period: str | None = None, k: int = 20) -> DataFrame:
     """Leading chains or clients (``dimension``) of a period by rank."""
-    m = _model(spark, location)
-    ranked = m.get("chain_weekly" if dimension == "chain" else "client_weekly")
-    return reports.top_k(ranked, m.get("period_calendar"), dimension, period, k)
+    m = _model(spark, location, period)
+    return reports.top_k(m.get(f"{dimension}_totals"), m.shown_week, dimension, k)
 
 
 def check_expected(spark: SparkSession, location: str,

@@ -110,22 +110,23 @@ def classify_store_state(route_upper, config: ModelConfig = ModelConfig()):
     return expr
 
 
-def normalize_roster(raw: DataFrame, sources: DataFrame,
-                     config: ModelConfig = ModelConfig()) -> DataFrame:
-    """Cleaned roster rows of admitted files, with modality, row type, store state and keys.
+ROSTER_COLUMNS = ["id", "source_path", "source_row_excel", "period_year", "period_month", "period_week", "period_label",
+                  "period_order", *ROSTER_TEXT, "frequency", "route", "person", "day_total", "modality", "row_type",
+                  "store_state", "loaded_at"]
+
+
+def normalize_roster(cleaned: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``cleaned_rows`` of admitted files.
 
     Rows are matched to admitted manifest rows by ``source_path``, so a file registered twice
     doubles its rows (the duplicate check reports it). Period columns come from the row itself.
     """
-    return cleaned_rows(raw, config).join(sources.select("source_path"), "source_path").select(
-        "id", "source_path", "source_row_excel", "period_year", "period_month", "period_week",
-        "period_label", "period_order", *ROSTER_TEXT, "frequency", "route", "person", "day_total",
-        "modality", "row_type", "store_state", "loaded_at")
+    return cleaned.join(sources.select("source_path"), "source_path").select(*ROSTER_COLUMNS)
 
 
-def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig(), extra: tuple[str, ...] = ()) -> DataFrame:
     """Roster rows with trimmed text, typed frequency, modality, row type and store state, of
-    admitted files and others alike."""
+    admitted files and others alike. ``extra`` columns are carried along."""
     day_total = sum((F.coalesce(F.col(d), F.lit(0.0)) for d in DAY_COLUMNS), F.lit(0.0))
     rows = raw.select(
         "id", "source_path", "source_row_excel",
@@ -135,7 +136,7 @@ def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFra
         clean_text("rutero").alias("route"),
         clean_text("reponedor").alias("person"),
         day_total.alias("day_total"),
-        "loaded_at",
+        "loaded_at", *extra,
     )
     route_upper = F.upper(F.col("route"))
     state = classify_store_state(route_upper, config)
@@ -148,7 +149,7 @@ def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFra
         classify_modality(route_upper, config).alias("modality"),
         F.when(state.isNotNull(), STATE_ROW).otherwise(PERSON_ROW).alias("row_type"),
         state.alias("store_state"),
-        "loaded_at",
+        "loaded_at", *extra,
     )
 
 

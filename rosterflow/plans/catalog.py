@@ -20,6 +20,7 @@ from rosterflow.plans import (
     validation,
 )
 from rosterflow.plans.model import RosterModel, dataset
+from rosterflow.sources.upkeep import file_version
 
 
 def _weeks(m: RosterModel, name: str):
@@ -27,14 +28,25 @@ def _weeks(m: RosterModel, name: str):
     return m.get(name).filter(F.col("period_order").isNotNull())
 
 
+def _week(m: RosterModel, name: str, week: int):
+    """One week of a dataset."""
+    return m.get(name).filter(F.col("period_order") == week)
+
+
 @dataset("valid_sources")
 def _valid_sources(m: RosterModel):
     return admission.valid_sources(m.inputs.manifest, m.config)
 
 
+@dataset("cleaned_rows")
+def _cleaned_rows(m: RosterModel):
+    """Rows of all files, admitted or not, so that a changed manifest leaves them as they are."""
+    return admission.cleaned_rows(m.inputs.raw.withColumn("input", file_version() if m.kept else F.lit("")), m.config, ("input",))
+
+
 @dataset("normalize_roster")
 def _normalize_roster(m: RosterModel):
-    return admission.normalize_roster(m.inputs.raw, m.get("valid_sources"), m.config)
+    return admission.normalize_roster(m.get("cleaned_rows"), m.get("valid_sources"))
 
 
 @dataset("dated_roster")
@@ -87,14 +99,24 @@ def _company_monthly_trend(m: RosterModel):
     return company.company_monthly_trend(m.get("company_monthly"))
 
 
+@dataset("chain_totals")
+def _chain_totals(m: RosterModel):
+    return dimensions.chain_totals(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
+
+
+@dataset("client_totals")
+def _client_totals(m: RosterModel):
+    return dimensions.client_totals(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
+
+
 @dataset("chain_weekly")
 def _chain_weekly(m: RosterModel):
-    return dimensions.chain_weekly(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
+    return dimensions.chain_weekly(m.get("chain_totals"))
 
 
 @dataset("client_weekly")
 def _client_weekly(m: RosterModel):
-    return dimensions.client_weekly(_weeks(m, "points_weekly"), _weeks(m, "dated_roster"))
+    return dimensions.client_weekly(m.get("client_totals"))
 
 
 @dataset("chain_client_weekly")
@@ -226,15 +248,13 @@ def _service_mix_monthly(m: RosterModel):
 
 @dataset("executive_snapshot")
 def _executive_snapshot(m: RosterModel):
-    return services.executive_snapshot(m.get("period_calendar"), m.get("company_weekly"),
-                                       m.get("chain_weekly"), m.get("modality_weekly"),
-                                       m.get("region_weekly"))
+    return services.executive_snapshot(*(_week(m, name, m.latest_week) for name in (
+        "company_weekly", "chain_totals", "modality_weekly", "region_weekly")))
 
 
 @dataset("service_snapshot")
 def _service_snapshot(m: RosterModel):
-    return services.service_snapshot(m.get("period_calendar"), m.get("executive_snapshot"),
-                                     m.get("service_weekly"), m.get("modality_weekly"))
+    return services.service_snapshot(m.get("executive_snapshot"), _week(m, "service_weekly", m.latest_week))
 
 
 # -- tenure, retention and turnover ----------------------------------------------------------
@@ -261,9 +281,19 @@ def _assignment_turnover(m: RosterModel):
 
 # -- quality --------------------------------------------------------------------------------
 
+@dataset("file_checks")
+def _file_checks(m: RosterModel):
+    return quality.file_checks(admission.dated_roster(m.get("cleaned_rows")), "input")
+
+
+@dataset("admitted_checks")
+def _admitted_checks(m: RosterModel):
+    return m.get("file_checks").join(m.get("valid_sources").select("source_path"), "source_path")
+
+
 @dataset("roster_check_counts")
 def _roster_check_counts(m: RosterModel):
-    return quality.roster_check_counts(m.get("dated_roster"))
+    return quality.roster_check_counts(m.get("admitted_checks"))
 
 
 @dataset("point_check_counts")
@@ -298,7 +328,7 @@ def _qa_bad_frequency(m: RosterModel):
 
 @dataset("qa_duplicate_rows")
 def _qa_duplicate_rows(m: RosterModel):
-    return quality.qa_duplicate_rows(m.get("dated_roster"))
+    return quality.qa_duplicate_rows(m.get("admitted_checks"))
 
 
 @dataset("qa_repeated_points")
@@ -388,32 +418,32 @@ def _report_periods(m: RosterModel):
 
 @dataset("report_chains")
 def _report_chains(m: RosterModel):
-    return reports.report_chains(m.get("chain_weekly"), m.get("period_calendar"), m.period)
+    return reports.report_chains(m.get("chain_weekly"), m.shown_week)
 
 
 @dataset("report_clients")
 def _report_clients(m: RosterModel):
-    return reports.report_clients(m.get("client_weekly"), m.get("period_calendar"), m.period)
+    return reports.report_clients(m.get("client_weekly"), m.shown_week)
 
 
 @dataset("report_modalities")
 def _report_modalities(m: RosterModel):
-    return reports.report_modalities(m.get("modality_weekly"), m.get("period_calendar"), m.period)
+    return reports.report_modalities(m.get("modality_weekly"), m.shown_week)
 
 
 @dataset("report_service_mix")
 def _report_service_mix(m: RosterModel):
-    return reports.report_service_mix(m.get("modality_weekly"), m.get("period_calendar"), m.period)
+    return reports.report_service_mix(m.get("modality_weekly"), m.shown_week)
 
 
 @dataset("report_quality")
 def _report_quality(m: RosterModel):
-    return reports.report_quality(m.get("quality_report"), m.get("period_calendar"), m.period)
+    return reports.report_quality(m.get("quality_report"), m.shown_week)
 
 
 @dataset("report_snapshot")
 def _report_snapshot(m: RosterModel):
-    return reports.report_snapshot(m.get("service_snapshot"))
+    return reports.for_week(m.get("service_snapshot"), m.shown_week)
 
 
 @dataset("report_metadata")
@@ -423,23 +453,22 @@ def _report_metadata(m: RosterModel):
 
 @dataset("report_services")
 def _report_services(m: RosterModel):
-    return reports.report_services(m.get("service_weekly"), m.get("period_calendar"), m.period)
+    return reports.report_services(m.get("service_weekly"), m.shown_week)
 
 
 @dataset("report_regions")
 def _report_regions(m: RosterModel):
-    return reports.report_regions(m.get("region_weekly"), m.get("period_calendar"), m.period)
+    return reports.report_regions(m.get("region_weekly"), m.shown_week)
 
 
 @dataset("report_service_regions")
 def _report_service_regions(m: RosterModel):
-    return reports.report_service_regions(m.get("service_region_capacity"),
-                                          m.get("period_calendar"), m.period)
+    return reports.report_service_regions(m.get("service_region_capacity"), m.shown_week)
 
 
 @dataset("report_region_capacity")
 def _report_region_capacity(m: RosterModel):
-    return reports.report_region_capacity(m.get("region_capacity"), m.get("period_calendar"), m.period)
+    return reports.report_region_capacity(m.get("region_capacity"), m.shown_week)
 
 
 @dataset("report_monthly_capacity")
@@ -475,20 +504,17 @@ def _report_monthly_regions(m: RosterModel):
 
 @dataset("top_k")
 def _top_k(m: RosterModel):
-    return reports.top_k(m.get("client_weekly"), m.get("period_calendar"), "client",
-                         m.period, k=m.config.top_k)
+    return reports.top_k(m.get("client_weekly"), m.shown_week, "client", k=m.config.top_k)
 
 
 @dataset("top_n_with_others")
 def _top_n_with_others(m: RosterModel):
-    return reports.top_n_with_others(m.get("region_weekly"), m.get("period_calendar"),
-                                     m.period, n=m.config.top_regions)
+    return reports.top_n_with_others(m.get("region_weekly"), m.shown_week, n=m.config.top_regions)
 
 
 @dataset("route_pressure")
 def _route_pressure(m: RosterModel):
-    return reports.route_pressure(m.get("service_region_capacity"), m.get("period_calendar"),
-                                  m.period, min_routes=m.config.min_routes)
+    return reports.route_pressure(m.get("service_region_capacity"), m.shown_week, min_routes=m.config.min_routes)
 
 
 @dataset("first_to_last_change")
@@ -499,6 +525,7 @@ def _first_to_last_change(m: RosterModel):
 @dataset("operational_facts")
 def _operational_facts(m: RosterModel):
     return reports.operational_facts(
-        m.get("period_calendar"), m.get("chain_weekly"), m.get("region_weekly"),
-        m.get("service_weekly"), m.get("modality_weekly"), m.get("executive_snapshot"),
-        m.get("route_pressure"), m.get("first_to_last_change"))
+        *(_week(m, name, m.latest_week) for name in ("chain_totals", "region_weekly", "service_weekly", "modality_weekly")),
+        m.get("executive_snapshot"),
+        reports.route_pressure(m.get("service_region_capacity"), m.latest_week, min_routes=m.config.min_routes),
+        m.get("first_to_last_change"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from rosterflow.functions.columns import period_number
 from rosterflow.plans.model import RosterModel
-from rosterflow.plans.reports import for_period
+from rosterflow.plans.reports import for_week
 from rosterflow.sources.sinks import new_run_id
 
 EXPORTABLE = ("point_movements", "store_registry", "person_weekly", "assignments_weekly",
@@ -45,11 +46,10 @@ def detail_csv_export(model: RosterModel, dataset: str, period: str | None,
     and period supersedes the earlier ones, which are left in place."""
     if dataset not in EXPORTABLE:
         raise ValueError(f"{dataset!r} is not an exportable detail dataset")
-    calendar = model.get("period_calendar")
-    rows = for_period(model.get(dataset), calendar, period)
+    week = model.latest_week if period is None else period_number(period)
+    rows = for_week(model.get(dataset), week)
     if period is None:
-        latest = calendar.filter(F.col("is_latest_period") == 1).select("period_label").first()
-        period = latest["period_label"] if latest else "none"
+        period = f"{week // 1000:04d}-{week % 1000 // 10:02d}-S{week % 10}" if week else "none"
     path = export_path(target, dataset, period, new_run_id())
     written = Observation()
     (csv_ready(rows).observe(written, F.count(F.lit(1)).alias("rows"))

@@ -9,34 +9,39 @@ cuts lineage and lets later datasets read the durable table instead of recomputi
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.config import ModelConfig
+from rosterflow.functions.columns import period_number
 from rosterflow.sources.readers import RosterInputs, read_inputs
-from rosterflow.sources import sinks
+from rosterflow.sources.upkeep import KeptTables, file_versions, part_key
 
-
-# The cleaned rows feed nearly every dataset; a composed plan would otherwise scan and clean
-# the raw rows once per branch that uses them.
-SHARED_FACTS = ("normalize_roster",)
+#: Datasets kept by input file, and the folders that they are written in.
+BY_FILE = {"cleaned_rows": ("input", "period_order"), "file_checks": ()}
+#: Datasets of which a week depends on the roster rows of that week alone, kept by week.
+BY_WEEK = {
+    "points_weekly": ("period_order",), "point_modality_weekly": ("period_order",),
+    **dict.fromkeys(("company_weekly", "chain_totals", "client_totals", "region_weekly", "region_modality_weekly",
+                     "region_capacity", "modality_weekly", "service_weekly", "service_region_capacity"), ()),
+}
 
 
 class RosterModel:
     """Datasets of the roster model, built on demand from the three inputs.
 
-    With ``fact_dir`` set, the cleaned rows are written there once, by period, and every dataset
-    reads that table. A later model over the same input files finds it; a changed, added or removed
-    file leads to a new one. ``period`` is the label that reports show, the latest if None."""
+    With ``fact_dir`` set, the cleaned rows and the weekly datasets are kept there. A later model over the
+    same inputs reads them; after a delivery, only the rows of new or changed files are cleaned, and only
+    weeks that these touch are computed. ``period`` is the label that reports show, the latest if None."""
 
     def __init__(self, inputs: RosterInputs, config: ModelConfig | None = None,
                  fact_dir: str | None = None, period: str | None = None):
         self.inputs = inputs
         self.config = config or ModelConfig()
         self.spark: SparkSession = inputs.raw.sparkSession
-        self.fact_dir = fact_dir.rstrip("/") if fact_dir else None
+        self.kept = KeptTables(self.spark, fact_dir, repr(self.config)) if fact_dir and inputs.raw_path else None
         self.period = period
         self._cache: dict[str, DataFrame] = {}
 
@@ -52,31 +57,37 @@ class RosterModel:
     def get(self, name: str) -> DataFrame:
         """The dataset called ``name``, built once per model."""
         if name not in self._cache:
-            builder: Callable[[RosterModel], DataFrame] = DATASETS[name]
-            df = builder(self)
-            if self.fact_dir and name in SHARED_FACTS and not df.isStreaming:
-                df = self._written(name, df)
+            df = DATASETS[name](self)
+            if self.kept and name in BY_FILE:
+                df = self.kept.table(name, df, "input", self._files, BY_FILE[name])
+            elif self.kept and name in BY_WEEK:
+                df = self.kept.table(name, df, "period_order", self._weeks, BY_WEEK[name])
             self._cache[name] = df
         return self._cache[name]
 
-    def _written(self, name: str, df: DataFrame) -> DataFrame:
-        """The table of ``df`` for the present input files, written unless there is one already."""
-        files = self.inputs.raw.select(F.lit("rows").alias("input"), "_metadata").unionByName(
-            self.inputs.manifest.select(F.lit("manifest").alias("input"), "_metadata"))
-        state = files.select("input", "_metadata.file_path", "_metadata.file_size",
-                             "_metadata.file_modification_time").distinct().agg(
-            F.count("*").alias("n"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("hash")).first()
-        target = f"{self.fact_dir}/{name}/{state['n']}_{state['hash']}"
-        try:
-            path = sinks.published_paths(self.spark, target)[name]
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            run = sinks.new_run_id()
-            path = f"{target}/{run}"
-            sinks.write_by_period(df, path)
-            sinks.append_publication(self.spark, target, run, [(name, path, 0)])
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    @cached_property
+    def _files(self) -> dict[str, str]:
+        return dict.fromkeys(file_versions(self.spark, self.inputs.raw_path), "")
+
+    @cached_property
+    def _weeks(self) -> dict[str, str]:
+        """For each week, a hash of the input files and admitted sources that its rows come from."""
+        origin = F.xxhash64("input", "source_path").cast("decimal(38,0)")
+        weeks = self.get("admitted_checks").groupBy(part_key("period_order").alias("week")).agg(
+            F.count("*").alias("n"), F.sum(origin).alias("hash"))
+        return {row["week"]: f"{row['n']}_{row['hash']}" for row in weeks.collect()}
+
+    @cached_property
+    def latest_week(self) -> int:
+        """``period_order`` of the latest week with an admitted file; 0 if there is none.
+
+        Found first, it is a plain filter that prunes files and rows before any join or window."""
+        return self.get("valid_sources").agg(F.max("period_order")).first()[0] or 0
+
+    @property
+    def shown_week(self) -> int:
+        """``period_order`` of the week that reports show; 0 for a label that names none."""
+        return self.latest_week if self.period is None else period_number(self.period)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (for example a written copy) as the dataset ``name`` from now on."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.config import ModelConfig
 from rosterflow.functions.columns import POINT
-from rosterflow.plans.admission import dated_roster, normalize_roster, valid_sources
+from rosterflow.plans.admission import cleaned_rows, dated_roster, normalize_roster, valid_sources
 from rosterflow.sources import sinks
 
 POINTS = f"period_order int, {', '.join(f'{c} string' for c in POINT)}, arrived_at timestamp_ntz, frequency double"
@@ -86,7 +86,7 @@ def refresh(raw: DataFrame, manifest: DataFrame, target: str, until: dt.datetime
         return False
     new.write.parquet(f"{path}/files")
     new = spark.read.schema(f"{FILES}, arrived_at timestamp_ntz").parquet(f"{path}/files")
-    rows = dated_roster(normalize_roster(raw, new, config)).filter("period_order IS NOT NULL")
+    rows = dated_roster(normalize_roster(cleaned_rows(raw, config), new)).filter("period_order IS NOT NULL")
     fit = rows.join(new, "source_path").dropna(subset=[*POINT, "frequency"])
     (fit.groupBy("period_order", *POINT, "arrived_at").agg(F.max("frequency").alias("frequency"))
      .sortWithinPartitions("period_order").write.parquet(f"{path}/points"))

@@ -1,13 +1,11 @@
 """Report queries over the model's datasets: one period's view of a dataset, rankings, top-n
 with an "others" row, route pressure and headline facts.
 
-A report takes a period label; ``None`` means the latest period, resolved with a semi-join to
-the calendar so that nothing is collected to the driver.
+A report takes the ``period_order`` of its week, a plain filter that reaches the scan.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import reduce
 
@@ -15,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow import config as C
-from rosterflow.functions.columns import is_in, pct, period_order
+from rosterflow.functions.columns import is_in, pct, period_number
 from rosterflow.functions.joins import side_by_side
 
 
@@ -24,14 +22,14 @@ def _severity_order():
         .otherwise(2)
 
 
-def for_period(df: DataFrame, calendar: DataFrame, period: str | None) -> DataFrame:
-    """Rows of ``df`` for the period label ``period``, or for the latest period when None."""
-    if period is not None:
-        parts = re.fullmatch(r"(\d{4})-(\d{2})-S(\d)", period)
-        order = period_order(*(F.lit(int(p)) for p in parts.groups())) if parts else F.lit(None)
-        return df.filter((F.col("period_order") == order) & (F.col("period_label") == period))
-    latest = calendar.filter(F.col("is_latest_period") == 1).select("period_order")
-    return df.join(F.broadcast(latest), "period_order", "left_semi")
+def for_week(df: DataFrame, week: int) -> DataFrame:
+    """Rows of one week, whatever label they carry."""
+    return df.filter(F.col("period_order") == week)
+
+
+def week_of(calendar: DataFrame, period: str | None) -> int:
+    """``period_order`` of a label, or of the calendar's latest week when None; 0 if there is none."""
+    return period_number(period) if period is not None else calendar.agg(F.max("period_order")).first()[0] or 0
 
 
 def report_periods(calendar: DataFrame) -> DataFrame:
@@ -40,24 +38,23 @@ def report_periods(calendar: DataFrame) -> DataFrame:
                            "is_latest_period").orderBy(F.col("period_order").desc())
 
 
-def report_chains(chains: DataFrame, calendar: DataFrame, period: str | None = None) -> DataFrame:
+def report_chains(chains: DataFrame, week: int) -> DataFrame:
     """Chain ranking of one period."""
-    return for_period(chains, calendar, period).select(
+    return for_week(chains, week).select(
         "chain", "rank", "volume", "share_pct", "cum_pct", "stores", "points", "people",
         "delta_volume").orderBy("rank", "chain")
 
 
-def report_clients(clients: DataFrame, calendar: DataFrame,
-                   period: str | None = None) -> DataFrame:
+def report_clients(clients: DataFrame, week: int) -> DataFrame:
     """Client ranking of one period."""
-    return for_period(clients, calendar, period).select(
+    return for_week(clients, week).select(
         "client", "rank", "volume", "share_pct", "cum_pct", "stores", "points", "chains",
         "people", "delta_volume").orderBy("rank", "client")
 
 
-def _modality_share(modalities: DataFrame, calendar: DataFrame, period: str | None,
+def _modality_share(modalities: DataFrame, week: int,
                     keep: tuple[str, ...]) -> DataFrame:
-    rows = for_period(modalities, calendar, period).filter(is_in("modality", keep))
+    rows = for_week(modalities, week).filter(is_in("modality", keep))
     total = F.sum("load").over(Window.partitionBy("period_order"))
     return rows.select(
         "period_label", "modality", "load", "people", "routes", "stores", "points",
@@ -65,22 +62,19 @@ def _modality_share(modalities: DataFrame, calendar: DataFrame, period: str | No
     ).orderBy(F.col("load").desc(), "modality")
 
 
-def report_modalities(modalities: DataFrame, calendar: DataFrame,
-                      period: str | None = None) -> DataFrame:
+def report_modalities(modalities: DataFrame, week: int) -> DataFrame:
     """The four named modalities of one period with the share recomputed over them."""
-    return _modality_share(modalities, calendar, period, C.NAMED_MODALITIES)
+    return _modality_share(modalities, week, C.NAMED_MODALITIES)
 
 
-def report_service_mix(modalities: DataFrame, calendar: DataFrame,
-                       period: str | None = None) -> DataFrame:
+def report_service_mix(modalities: DataFrame, week: int) -> DataFrame:
     """Multibrand and pituto rows of one period with the share recomputed over the two."""
-    return _modality_share(modalities, calendar, period, (C.MULTIMARCA, C.PITUTO))
+    return _modality_share(modalities, week, (C.MULTIMARCA, C.PITUTO))
 
 
-def report_quality(report: DataFrame, calendar: DataFrame,
-                   period: str | None = None) -> DataFrame:
+def report_quality(report: DataFrame, week: int) -> DataFrame:
     """Quality report of one period: errors first, then warnings, then the rest."""
-    return for_period(report, calendar, period).orderBy(
+    return for_week(report, week).orderBy(
         _severity_order(), F.col("affected_count").desc(), "check_name"
     ).select("period_label", "severity", "check_name", "affected_count", "detail")
 
@@ -88,36 +82,30 @@ def report_quality(report: DataFrame, calendar: DataFrame,
 def period_report(read: Callable[[str], DataFrame], period: str | None = None) -> DataFrame:
     """The management page of one period: load, share and position by chain, client, region, service
     and core modality. ``read`` gives a published dataset by its name."""
-    calendar = read("period_calendar")
-    parts = [for_period(read(f"{name}_weekly"), calendar, period).select(
+    week = week_of(read("period_calendar"), period)
+    parts = [for_week(read(f"{name}_weekly"), week).select(
         F.lit(name).alias("report"), F.col(name).alias("name"), F.col(load).alias("load"), "share_pct", "stores",
         "points") for name, load in (("chain", "volume"), ("client", "volume"), ("region", "volume"),
                                      ("service", "countable_load"))]
-    core = report_service_mix(read("modality_weekly"), calendar, period).select(
+    core = report_service_mix(read("modality_weekly"), week).select(
         F.lit("core").alias("report"), F.col("modality").alias("name"), "load", "share_pct", "stores", "points")
     position = F.row_number().over(Window.partitionBy("report").orderBy(F.col("load").desc(), "name"))
     return reduce(DataFrame.unionByName, parts, core).select(
         "report", "name", position.alias("position"), "load", "share_pct", "stores", "points")
 
 
-def report_snapshot(snapshot: DataFrame, period: str | None = None) -> DataFrame:
-    """The executive snapshot row for a requested period; empty unless it is the latest."""
-    return snapshot if period is None else snapshot.filter(F.col("period_label") == period)
-
-
-def top_k(ranked: DataFrame, calendar: DataFrame, name: str, period: str | None = None,
-          k: int = 20) -> DataFrame:
+def top_k(ranked: DataFrame, week: int, name: str, k: int = 20) -> DataFrame:
     """Leading chains or clients of a period by rank. Ranks never tie, so at most k rows."""
-    return for_period(ranked, calendar, period).filter(F.col("rank") <= k).select(
+    return for_week(ranked, week).filter(F.col("rank") <= k).select(
         F.col(name).alias("name"), "rank", "volume", "share_pct", "stores", "points",
     ).orderBy("rank")
 
 
-def top_n_with_others(regions: DataFrame, calendar: DataFrame, period: str | None = None,
+def top_n_with_others(regions: DataFrame, week: int,
                       n: int = 8) -> DataFrame:
     """Top ``n`` regions of a period plus one OTRAS REGIONES row folding the rest: sums of
     volume, share, stores and points, and the maximum of their clients."""
-    rows = for_period(regions, calendar, period)
+    rows = for_week(regions, week)
     top = rows.filter(F.col("rank") <= n).select(
         "region", "volume", "share_pct", "stores", "points", "clients", "rank")
     rest = rows.filter(F.col("rank") > n).agg(
@@ -132,11 +120,11 @@ def top_n_with_others(regions: DataFrame, calendar: DataFrame, period: str | Non
     return top.unionByName(rest).orderBy("rank").drop("rank")
 
 
-def route_pressure(service_regions: DataFrame, calendar: DataFrame, period: str | None = None,
+def route_pressure(service_regions: DataFrame, week: int,
                    min_routes: int = 2) -> DataFrame:
     """Regions ordered by core-service multibrand load per route. Regions with at least
     ``min_routes`` routes are eligible; if none is, every region with a ratio is."""
-    rows = for_period(service_regions, calendar, period)
+    rows = for_week(service_regions, week)
     strong = (F.col("mm_routes") >= min_routes) & F.col("mm_load_per_route").isNotNull()
     period_w = Window.partitionBy("period_order")
     rows = rows.withColumn("_any_strong", F.max(strong.cast("int")).over(period_w))
@@ -190,16 +178,12 @@ def _fact(df: DataFrame, topic: str, subject, metrics: dict) -> DataFrame:
     ])).alias("f")).select("f.*")
 
 
-def operational_facts(calendar: DataFrame, chains: DataFrame, regions: DataFrame,
-                      services: DataFrame, modalities: DataFrame, snapshot: DataFrame,
-                      pressure: DataFrame, change: DataFrame) -> DataFrame:
-    """Six headline findings of the latest period as typed rows (topic, subject, metric,
-    value): top chain, expansion, core-service staffing, the independent services, top region
-    and the highest route pressure."""
-    def latest(df: DataFrame) -> DataFrame:
-        return for_period(df, calendar, None)
-
-    top_chain = latest(chains).filter(F.col("rank") == 1).join(
+def operational_facts(chains: DataFrame, regions: DataFrame, services: DataFrame, modalities: DataFrame,
+                      snapshot: DataFrame, pressure: DataFrame, change: DataFrame) -> DataFrame:
+    """Six headline findings of one week as typed rows (topic, subject, metric, value): top chain,
+    expansion, core-service staffing, the independent services, top region and the highest route
+    pressure. All frames but ``change`` hold that week alone."""
+    top_chain = chains.filter(F.col("rank") == 1).join(
         snapshot.select("period_order", "top2_chain_pct"), "period_order", "left")
     facts = [
         _fact(top_chain, "top_chain", F.col("chain"),
@@ -210,8 +194,8 @@ def operational_facts(calendar: DataFrame, chains: DataFrame, regions: DataFrame
                "volume_change_pct": F.col("volume_change_pct")}),
     ]
     mod = F.col("modality")
-    core_people = latest(services).filter(F.col("service") == C.CORE_SERVICE).join(
-        latest(modalities).groupBy("period_order").agg(
+    core_people = services.filter(F.col("service") == C.CORE_SERVICE).join(
+        modalities.groupBy("period_order").agg(
             F.max(F.when(mod == C.MULTIMARCA, F.col("people"))).alias("_mm_people"),
             F.max(F.when(mod == C.PITUTO, F.col("people"))).alias("_pi_people")),
         "period_order", "left",
@@ -222,10 +206,10 @@ def operational_facts(calendar: DataFrame, chains: DataFrame, regions: DataFrame
                        {"people": F.col("people"), "mm_people": F.col("_mm_people"),
                         "pi_people": F.col("_pi_people"),
                         "mm_people_change": F.col("mm_people_change")}))
-    others = latest(services).filter(is_in("service", [C.BREDEN_SERVICE, C.PROPAL_SERVICE]))
+    others = services.filter(is_in("service", [C.BREDEN_SERVICE, C.PROPAL_SERVICE]))
     facts.append(_fact(others, "independent_services", F.col("service"),
                        {"people": F.col("people"), "routes": F.col("routes")}))
-    facts.append(_fact(latest(regions).filter(F.col("rank") == 1), "top_region",
+    facts.append(_fact(regions.filter(F.col("rank") == 1), "top_region",
                        F.col("region"), {"share_pct": F.col("share_pct")}))
     facts.append(_fact(pressure.filter(F.col("position") == 1), "route_pressure",
                        F.col("region"), {"mm_load_per_route": F.col("mm_load_per_route"),
@@ -238,39 +222,35 @@ def report_metadata(metadata: DataFrame) -> DataFrame:
     return metadata
 
 
-def report_services(services: DataFrame, calendar: DataFrame,
-                    period: str | None = None) -> DataFrame:
+def report_services(services: DataFrame, week: int) -> DataFrame:
     """Operating services of one period, largest countable load first."""
-    return for_period(services, calendar, period).select(
+    return for_week(services, week).select(
         "service", "countable_load", "assigned_load", "share_pct", "stores", "points",
         "clients", "people", "routes", "mm_routes", "pi_people", "br_routes", "pr_people",
         "load_per_person", "points_per_person",
     ).orderBy(F.col("countable_load").desc(), "service")
 
 
-def report_regions(regions: DataFrame, calendar: DataFrame,
-                   period: str | None = None) -> DataFrame:
+def report_regions(regions: DataFrame, week: int) -> DataFrame:
     """Region ranking of one period."""
-    return for_period(regions, calendar, period).select(
+    return for_week(regions, week).select(
         "rank", "region", "volume", "share_pct", "stores", "points", "clients",
         "mean_frequency", "points_per_store", "clients_per_store", "volume_per_store",
     ).orderBy("rank", "region")
 
 
-def report_service_regions(service_regions: DataFrame, calendar: DataFrame,
-                           period: str | None = None) -> DataFrame:
+def report_service_regions(service_regions: DataFrame, week: int) -> DataFrame:
     """Core-service capacity by region for one period, largest load first."""
-    return for_period(service_regions, calendar, period).select(
+    return for_week(service_regions, week).select(
         "region", "load", "share_pct", "stores", "points", "clients", "mm_load", "pi_load",
         "mm_routes", "mm_people", "pi_people", "people", "mm_load_per_route",
         "pi_load_per_person", "load_per_person", "points_per_person",
     ).orderBy(F.col("load").desc(), "region")
 
 
-def report_region_capacity(capacity: DataFrame, calendar: DataFrame,
-                           period: str | None = None) -> DataFrame:
+def report_region_capacity(capacity: DataFrame, week: int) -> DataFrame:
     """Structural and flexible capacity by region for one period, by rank."""
-    return for_period(capacity, calendar, period).select(
+    return for_week(capacity, week).select(
         "rank", "region", "volume", "share_pct", "stores", "points", "clients",
         "structural_routes", "route_presence_pct", "structural_people", "flexible_people",
         "present_people", "structural_load", "flexible_load", "load_per_route",

@@ -11,9 +11,12 @@ from rosterflow.sources.schemas import INPUT_SCHEMAS
 
 @dataclass(frozen=True)
 class RosterInputs:
+    """``raw_path`` is where the files of ``raw`` lie; None if it is not read from files."""
+
     manifest: DataFrame
     raw: DataFrame
     issues: DataFrame
+    raw_path: str | None = None
 
 
 # Roster name -> its manifest and its rows; the loader's findings serve both. ``clean`` is the
@@ -40,6 +43,7 @@ def read_inputs(spark: SparkSession, location: str, fmt: str = "parquet",
         manifest=read_table(spark, location, manifest, fmt),
         raw=read_table(spark, location, rows, fmt),
         issues=read_table(spark, location, "load_issues", fmt),
+        raw_path=input_path(location, rows, fmt),
     )
 
 

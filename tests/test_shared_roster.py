@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 from collections import Counter, defaultdict
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from frames import assert_same_rows
 from rosterflow import jobs
 from rosterflow.plans import admission, export, quality
 from rosterflow.plans.model import RosterModel
@@ -22,17 +26,20 @@ def odd(data_root):
 
 def test_rows_with_an_empty_label_join_their_week_and_rows_without_a_week_form_one_group(spark):
     columns = ("period_year int, period_month int, period_week int, period_label string, period_order int, chain string, "
-               "store_code string, client string, frequency double, modality string, row_type string")
-    rows = [(2025, 6, 1, "2025-06-S1", 1, "A", "1", "C", 2.0, "N/A", "PERSONA"),
-            (2025, 6, 1, None, 1, "A", None, "C", -1.0, "MULTIMARCA", "PERSONA"),
-            (2025, 6, None, "2025-06-S1", None, "A", "1", "C", 3.0, "MULTIMARCA", "PERSONA"),
-            (None, 6, 2, "", None, "A", "1", "C", 4.0, "MULTIMARCA", "PERSONA")]
+               "store_code string, client string, frequency double, modality string, row_type string, source_path string, "
+               "source_row_excel long")
+    rows = [(2025, 6, 1, "2025-06-S1", 1, "A", "1", "C", 2.0, "N/A", "PERSONA", "a", 1),
+            (2025, 6, 1, None, 1, "A", None, "C", -1.0, "MULTIMARCA", "PERSONA", "b", 1),
+            (2025, 6, None, "2025-06-S1", None, "A", "1", "C", 3.0, "MULTIMARCA", "PERSONA", "a", 1),
+            (None, 6, 2, "", None, "A", "1", "C", 4.0, "MULTIMARCA", "PERSONA", "a", 1)]
     dated = admission.dated_roster(spark.createDataFrame(rows, columns))
-    found = quality.counted_checks(quality.roster_check_counts(dated), quality.ROSTER_CHECKS).collect()
+    checks = quality.file_checks(dated)
+    found = quality.counted_checks(quality.roster_check_counts(checks), quality.ROSTER_CHECKS).collect()
     assert {(r.period_label, r.check_name): r.affected_count for r in found} == {
         ("2025-06-S1", "FILAS_RAW"): 2, ("2025-06-S1", "CLAVES_REQUERIDAS_VACIAS"): 1,
         ("2025-06-S1", "FRECUENCIA_NULA_O_NEGATIVA"): 1, ("2025-06-S1", "MODALIDAD_NA_NO_ESTADO"): 1,
         (None, "FILAS_RAW"): 2, (None, "CLAVES_REQUERIDAS_VACIAS"): 0, (None, "FRECUENCIA_NULA_O_NEGATIVA"): 0}
+    assert [(r.period_label, r.affected_count) for r in quality.qa_duplicate_rows(checks).collect()] == [(None, 1)]
 
 
 def test_every_check_has_one_row_per_week_and_undated_points_stay(spark, odd):
@@ -44,23 +51,69 @@ def test_every_check_has_one_row_per_week_and_undated_points_stay(spark, odd):
     assert jobs.company_weekly(spark, odd).filter("period_order IS NULL").count() == 0
 
 
-def test_cleaned_rows_are_written_once_per_state_of_the_inputs(spark, data_root, scratch):
+@pytest.fixture()
+def delivered(spark, data_root, scratch):
+    """Inputs whose roster rows lie in one file a month, and a function that writes the file of a month."""
     folder = f"{scratch}/inputs"
-    shutil.copytree(os.path.join(data_root, "sf0.001"), folder, copy_function=shutil.copyfile)
-
-    def table():
-        rows = RosterModel.from_path(spark, folder, fact_dir=f"{scratch}/facts").get("normalize_roster")
-        return {f.rpartition("/period_order=")[0] for f in rows.inputFiles()}, rows.count()
-
-    first, second = table(), table()
-    assert first == second
-    more = f"{scratch}/more"
-    spark.read.parquet(f"{folder}/snapshot_rows.parquet").limit(50).write.parquet(more)
-    os.chmod(f"{folder}/snapshot_rows.parquet", 0o644)
-    extended = spark.read.parquet(f"{folder}/snapshot_rows.parquet", more).toPandas()
-    extended.to_parquet(f"{folder}/snapshot_rows.parquet", coerce_timestamps="us")
-    spark.catalog.refreshByPath(folder)
-    assert not table()[0] & first[0]
+    os.makedirs(f"{folder}/snapshot_rows.parquet")
+    for name in ("file_manifest", "load_issues"):
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), f"{folder}/{name}.parquet")
+    rows = pq.read_table(os.path.join(data_root, "sf0.001", "snapshot_rows.parquet"))
+    labels = pc.utf8_slice_codeunits(pc.fill_null(rows["period_label"], "none"), 0, 7)
+
+    def deliver(month, change=lambda part: part):
+        pq.write_table(change(rows.filter(pc.equal(labels, month))), f"{folder}/snapshot_rows.parquet/{month}.parquet")
+
+    months = sorted(set(labels.to_pylist()))
+    for month in months[:-1]:
+        deliver(month)
+    return folder, months, deliver
+
+
+def test_a_new_or_changed_file_writes_only_its_own_rows(spark, scratch, delivered):
+    folder, months, deliver = delivered
+    facts = f"{scratch}/facts"
+
+    def state():
+        """Rows of each run of the kept tables, and the results, which equal those without kept tables."""
+        kept, plain = RosterModel.from_path(spark, folder, fact_dir=facts), RosterModel.from_path(spark, folder)
+        for name in ("normalize_roster", "points_weekly", "chain_weekly", "quality_report", "service_snapshot"):
+            assert_same_rows(kept.get(name).collect(), plain.get(name).collect(), plain.get(name).columns)
+        runs = defaultdict(int)
+        for table in ("cleaned_rows", "points_weekly"):
+            for row in spark.read.option("basePath", facts).parquet(f"{facts}/{table}/*").groupBy("run").count().collect():
+                runs[table, row["run"]] = row["count"]
+        return runs
+
+    def new(before, after, table):
+        return sum(n for key, n in after.items() if key not in before and key[0] == table)
+
+    first = state()
+    assert state() == first
+    deliver(months[-1])
+    second = state()
+    month_rows = pq.read_metadata(f"{folder}/snapshot_rows.parquet/{months[-1]}.parquet").num_rows
+    assert new(first, second, "cleaned_rows") == month_rows
+    assert 0 < new(first, second, "points_weekly") <= month_rows
+    deliver(months[0], lambda part: part.slice(3))
+    third = state()
+    month_rows = pq.read_metadata(f"{folder}/snapshot_rows.parquet/{months[0]}.parquet").num_rows
+    assert new(second, third, "cleaned_rows") == month_rows
+    assert 0 < new(second, third, "points_weekly") <= month_rows
+
+
+def scanned(df):
+    """The folders that a plan's scans read."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Location: InMemoryFileIndex\(\d+ paths?\)\[([^\],]*)", plan)
+
+
+def test_reports_read_kept_tables_instead_of_roster_rows(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("quality_report", "service_snapshot", "operational_facts", "report_chains", "report_regions"):
+        RosterModel.from_path(spark, folder, fact_dir=f"{scratch}/facts").get(name)
+        tables = scanned(RosterModel.from_path(spark, folder, fact_dir=f"{scratch}/facts").get(name))
+        assert tables and not any("cleaned_rows" in t or "snapshot_rows" in t for t in tables), (name, tables)
 
 
 def test_a_large_week_is_written_by_several_tasks(spark, scratch):
