@@ -57,11 +57,15 @@ class RosterModel:
     def get(self, name: str) -> DataFrame:
         """The dataset called ``name``, built once per model."""
         if name not in self._cache:
-            df = DATASETS[name](self)
+            def build() -> DataFrame:
+                return DATASETS[name](self)
+
             if self.kept and name in BY_FILE:
-                df = self.kept.table(name, df, "input", self._files, BY_FILE[name])
+                df = self.kept.table(name, build, "input", self._files, BY_FILE[name])
             elif self.kept and name in BY_WEEK:
-                df = self.kept.table(name, df, "period_order", self._weeks, BY_WEEK[name])
+                df = self.kept.table(name, build, "period_order", self._weeks, BY_WEEK[name])
+            else:
+                df = build()
             self._cache[name] = df
         return self._cache[name]
 

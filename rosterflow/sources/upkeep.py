@@ -8,7 +8,8 @@ a stopped run leaves no trace in what is read."""
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ from rosterflow.sources import sinks
 
 #: To be raised when a kept table means something else than before.
 MEANING = 1
+LOG = "run string, entry string, value string"
 #: Stands for the part of rows that have none, such as rows without a week.
 NO_PART = "none"
 
@@ -44,40 +46,43 @@ class KeptTables:
     """Kept tables below ``root``. ``rules`` tells apart tables that were computed by other rules."""
 
     def __init__(self, spark: SparkSession, root: str, rules: str = "") -> None:
-        self.spark, self.root, self.rules = spark, root.rstrip("/"), rules
+        self.spark, self.rules = spark, hashlib.sha1(f"{MEANING} {rules}".encode()).hexdigest()[:12]
+        self.root = f"{root.rstrip('/')}/{self.rules}"
 
     @cached_property
-    def _runs(self) -> dict[str, str]:
-        """Which run holds a version of a part: one entry for each part that was ever written."""
+    def _log(self) -> dict[str, str]:
+        """The run that holds a version of a part, and the schema of each table."""
         try:
-            log = self.spark.read.schema(sinks.PUBLICATION_SCHEMA).parquet(f"{self.root}/_publications")
+            log = self.spark.read.schema(LOG).parquet(f"{self.root}/log")
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        return {row["dataset"]: row["run_id"] for row in log.select("dataset", "run_id").orderBy("run_id").collect()}
+        return {row["entry"]: row["value"] for row in log.orderBy("run").collect()}
 
-    def table(self, name: str, rows: DataFrame, part: str, versions: Mapping[str, str],
+    def table(self, name: str, build: Callable[[], DataFrame], part: str, versions: Mapping[str, str],
               folders: Sequence[str] = ()) -> DataFrame:
-        """The parts of ``rows`` that ``versions`` names, read from where they were written.
+        """The parts of a table that ``versions`` names, read from where they were written.
 
         ``part`` is the column that tells a row's part. Only parts without an entry are computed: the filter
-        on them reaches the scan. Large tables are written in ``folders``, others in few files."""
-        digest = hashlib.sha1(f"{MEANING} {self.rules} {rows.schema.simpleString()}".encode()).hexdigest()[:12]
-        home = f"{self.root}/{name}/{digest}"
-        entries = {key: f"{name}/{digest}/{key}@{version}" for key, version in versions.items()}
-        missing = [key for key, entry in entries.items() if entry not in self._runs]
-        if missing:
-            run = sinks.new_run_id()
+        on them reaches the scan of what ``build`` gives. If there are none, nothing is built at all. Large
+        tables are written in ``folders``, others in few files."""
+        home, entries = f"{self.root}/{name}", {key: f"{name}/{key}@{version}" for key, version in versions.items()}
+        missing = [key for key, entry in entries.items() if entry not in self._log]
+        if missing or f"{name}/schema" not in self._log:
+            rows, run = build(), sinks.new_run_id()
             new = rows.filter(part_key(part).isin(missing))
             new = new.hint("rebalance", *folders) if folders else new.coalesce(1)
             new.write.mode("errorifexists").partitionBy(*folders).parquet(f"{home}/run={run}")
-            sinks.append_publication(self.spark, self.root, run, [(entries[key], f"{home}/run={run}", 0) for key in missing])
-            self._runs.update({entries[key]: run for key in missing})
-        chosen = {key: self._runs[entry] for key, entry in entries.items()}
+            added = dict.fromkeys((entries[key] for key in missing), run) | {f"{name}/schema": rows.schema.json()}
+            (self.spark.createDataFrame([(run, *item) for item in added.items()], LOG).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/log"))
+            self._log.update(added)
+        schema = StructType.fromJson(json.loads(self._log[f"{name}/schema"]))
+        chosen = {key: self._log[entry] for key, entry in entries.items()}
         if not chosen:
-            return rows.limit(0)
-        kept = (self.spark.read.schema(StructType([*rows.schema.fields, StructField("run", StringType())])).option("basePath", home)
+            return self.spark.createDataFrame([], schema)
+        kept = (self.spark.read.schema(StructType([*schema, StructField("run", StringType())])).option("basePath", home)
                 .parquet(*(f"{home}/run={run}" for run in sorted(set(chosen.values())))))
         return kept.filter(F.concat_ws("/", "run", part_key(part)).isin([f"{run}/{key}" for key, run in chosen.items()])
-                           ).select(*rows.columns)
+                           ).select(*schema.names)

@@ -81,7 +81,7 @@ def test_a_new_or_changed_file_writes_only_its_own_rows(spark, scratch, delivere
             assert_same_rows(kept.get(name).collect(), plain.get(name).collect(), plain.get(name).columns)
         runs = defaultdict(int)
         for table in ("cleaned_rows", "points_weekly"):
-            for row in spark.read.option("basePath", facts).parquet(f"{facts}/{table}/*").groupBy("run").count().collect():
+            for row in spark.read.option("basePath", facts).parquet(f"{facts}/*/{table}/*").groupBy("run").count().collect():
                 runs[table, row["run"]] = row["count"]
         return runs
 
