@@ -9,12 +9,13 @@ needs the cleaned rows of some input files writes them to the shared folder name
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.plans import audits, export, rebuild, refresh, reports, validation
+from rosterflow.plans import audits, correction, export, history, pack, rebuild, refresh, reports, validation
 from rosterflow.plans.model import RosterModel
 from rosterflow.sources import sinks
 from rosterflow.sources.readers import ROSTERS, read_inputs, read_table
@@ -136,6 +137,38 @@ store_retention = _dataset("store_retention")
 modality_migration = _dataset("modality_migration")
 assignment_turnover = _dataset("assignment_turnover")
 
+# Routes.
+route_workload = _dataset("route_workload")
+
+
+def _kept_copy(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to a new folder below ``folder`` and read back."""
+    path = f"{folder}/{sinks.new_run_id()}"
+    sinks.write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def point_history(spark: SparkSession, location: str, client: str | None = None, target: str | None = None) -> DataFrame:
+    """Versions of every point, or of one client's, written to a table (a new folder under ``target``) and
+    read back. ``plans.history.points_of_week`` restores a week from it."""
+    m = _model(spark, location)
+    points = m.get("points_weekly").filter("period_order IS NOT NULL")
+    if client is not None:
+        points = points.filter(F.col("client") == client)
+    versions = history.point_history(points, m.get("period_calendar"))
+    return _kept_copy(versions.select("chain", "store_code", "client", "valid_from", "valid_to", "weeks", *history.VALUES,
+                                      "is_current"), target or _work_folder(spark, "point_history", location))
+
+
+def roster_correction(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Points and volume per week and client before and after the correction. The points that it added,
+    removed or changed are written to a table of their own, a new folder under ``target``."""
+    given, clean = (_model(spark, location, roster=roster) for roster in ("given", "clean"))
+    changes = correction.point_changes(given.get("points_weekly"), clean.get("points_weekly"), clean.get("period_calendar"))
+    _kept_copy(changes.filter(F.col("change") != correction.SAME), target or _work_folder(spark, "correction", location))
+    return correction.roster_correction(changes)
+
+
 # Audits of the delivered files.
 file_audit = _dataset("file_audit")
 
@@ -150,9 +183,7 @@ def row_defects(spark: SparkSession, location: str, target: str | None = None) -
     under ``target``) and read back."""
     m = RosterModel.from_path(spark, location)
     defects = audits.row_defects(m.inputs.raw, m.get("valid_sources"))
-    path = f"{target or _work_folder(spark, 'row_defects', location)}/{sinks.new_run_id()}"
-    sinks.write_table(defects, path)
-    return spark.read.schema(defects.schema).parquet(path)
+    return _kept_copy(defects, target or _work_folder(spark, "row_defects", location))
 
 
 # Reports of the latest period.
@@ -228,20 +259,40 @@ def model_rebuild(spark: SparkSession, location: str, target: str | None = None,
     return rebuild.rebuild_rosters(models, target)
 
 
+def _published(spark: SparkSession, location: str, target: str | None) -> Callable[[str], DataFrame] | None:
+    """A reader of the datasets published at ``target``; without one, of the clean roster, published first.
+    None if that fails the gate."""
+    if target is None:
+        target = f"{_work_folder(spark, 'page', location)}/{sinks.new_run_id()}"
+        _, gate = rebuild.rebuild_and_validate(RosterModel.from_path(spark, location, roster="clean"), target)
+        if not gate["passed"]:
+            return None
+    paths = sinks.published_paths(spark, target)
+    return lambda name: spark.read.parquet(paths[name])
+
+
 def period_report(spark: SparkSession, location: str, period: str | None = None,
                   target: str | None = None) -> DataFrame:
     """The management page of one week, the latest by default, answered from the published model.
 
     The clean roster is rebuilt and published first, unless ``target`` names a published model. There
     are no rows for an unknown week or if nothing could be published."""
-    if target is None:
-        target = f"{_work_folder(spark, 'page', location)}/{sinks.new_run_id()}"
-        model = RosterModel.from_path(spark, location, roster="clean")
-        _, gate = rebuild.rebuild_and_validate(model, target)
-        if not gate["passed"]:
-            return reports.period_report(model.get, period).limit(0)
-    paths = sinks.published_paths(spark, target)
-    return reports.period_report(lambda name: spark.read.parquet(paths[name]), period)
+    read = _published(spark, location, target)
+    if read is None:
+        return reports.period_report(RosterModel.from_path(spark, location, roster="clean").get, period).limit(0)
+    return reports.period_report(read, period)
+
+
+def report_pack(spark: SparkSession, location: str, period: str | None = None, target: str | None = None,
+                folder: str | None = None) -> DataFrame:
+    """Every table of the management page of one week as a file below ``folder``: rows and load per report.
+
+    Published and read as in ``period_report``. There are no rows and no files if nothing could be published."""
+    read = _published(spark, location, target)
+    if read is None:
+        return spark.createDataFrame([], pack.RESULT)
+    folder = folder or _work_folder(spark, "pack", location)
+    return pack.report_pack(spark, read, period, f"{folder}/{sinks.new_run_id()}")
 
 
 def model_refresh(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

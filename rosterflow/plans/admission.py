@@ -115,19 +115,21 @@ ROSTER_COLUMNS = ["id", "source_path", "source_row_excel", "period_year", "perio
                   "store_state", "loaded_at"]
 
 
-def normalize_roster(cleaned: DataFrame, sources: DataFrame) -> DataFrame:
+def normalize_roster(cleaned: DataFrame, sources: DataFrame, *extra: str) -> DataFrame:
     """The ``cleaned_rows`` of admitted files.
 
     Rows are matched to admitted manifest rows by ``source_path``, so a file registered twice
     doubles its rows (the duplicate check reports it). Period columns come from the row itself.
     """
-    return cleaned.join(sources.select("source_path"), "source_path").select(*ROSTER_COLUMNS)
+    return cleaned.join(sources.select("source_path"), "source_path").select(*ROSTER_COLUMNS, *extra)
 
 
 def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig(), extra: tuple[str, ...] = ()) -> DataFrame:
     """Roster rows with trimmed text, typed frequency, modality, row type and store state, of
-    admitted files and others alike. ``extra`` columns are carried along."""
+    admitted files and others alike. ``visit_days`` has a bit for each day with a visit, Monday lowest.
+    ``extra`` columns are carried along."""
     day_total = sum((F.coalesce(F.col(d), F.lit(0.0)) for d in DAY_COLUMNS), F.lit(0.0))
+    visit_days = sum((F.when(F.col(d) > 0, 1 << i).otherwise(0) for i, d in enumerate(DAY_COLUMNS)), F.lit(0))
     rows = raw.select(
         "id", "source_path", "source_row_excel",
         "period_year", "period_month", "period_week", "period_label",
@@ -135,7 +137,7 @@ def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig(), extra: tup
         parse_number("veces_por_semana").alias("frequency"),
         clean_text("rutero").alias("route"),
         clean_text("reponedor").alias("person"),
-        day_total.alias("day_total"),
+        day_total.alias("day_total"), visit_days.alias("visit_days"),
         "loaded_at", *extra,
     )
     route_upper = F.upper(F.col("route"))
@@ -145,7 +147,7 @@ def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig(), extra: tup
         "period_year", "period_month", "period_week", "period_label",
         period_order("period_year", "period_month", "period_week").alias("period_order"),
         *ROSTER_TEXT.keys(),
-        "frequency", "route", "person", "day_total",
+        "frequency", "route", "person", "day_total", "visit_days",
         classify_modality(route_upper, config).alias("modality"),
         F.when(state.isNotNull(), STATE_ROW).otherwise(PERSON_ROW).alias("row_type"),
         state.alias("store_state"),

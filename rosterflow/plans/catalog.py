@@ -9,6 +9,7 @@ from rosterflow.plans import (
     audits,
     company,
     dimensions,
+    history,
     loyalty,
     movements,
     people,
@@ -18,6 +19,7 @@ from rosterflow.plans import (
     reports,
     services,
     validation,
+    workload,
 )
 from rosterflow.plans.model import RosterModel, dataset
 from rosterflow.sources.upkeep import file_version
@@ -279,6 +281,17 @@ def _assignment_turnover(m: RosterModel):
     return loyalty.assignment_turnover(_weeks(m, "assignments_weekly"), m.get("period_calendar"))
 
 
+@dataset("point_history")
+def _point_history(m: RosterModel):
+    return history.point_history(_weeks(m, "points_weekly"), m.get("period_calendar"))
+
+
+@dataset("route_workload")
+def _route_workload(m: RosterModel):
+    rows = admission.normalize_roster(m.get("cleaned_rows"), m.get("valid_sources"), "visit_days")
+    return workload.route_workload(admission.dated_roster(rows), _weeks(m, "points_weekly"), m.config)
+
+
 # -- quality --------------------------------------------------------------------------------
 
 @dataset("file_checks")
