@@ -1,18 +1,22 @@
 """Document quality by co-training of two views.
 
 One classifier sees the text (its words and its style), the other what is known about the document
-(source, language, length). Each labels documents without a label that it is sure about, and the
-other learns from them too; that is repeated. In the end a small model on labelled documents that
-neither has learned from weighs the two views, so that their joint score is a probability.
+(source, language, length). In each round both score every document without a label. What one of them is
+sure about teaches the other: Spark adds up how often each feature occurs in such good and poor documents,
+and the ratios become one more feature, whose weight the labelled documents decide. In the end a small
+model on labelled documents that neither has learned from weighs the two views, so that their joint score
+is a probability.
 
-Only the fit uses a sample, of bounded size; every document is scored."""
+Only labelled documents are sampled, up to a bound."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +45,21 @@ class _Linear:
         values = self.weights[rows.columns] * rows.values
         return np.bincount(rows.owner, values, len(rows)) + self.weights[-1]
 
-    def fit(self, rows: _Rows, good: np.ndarray, steps: int = 400, rate: float = 0.3, decay: float = 1e-4) -> None:
+    def fit(self, rows: _Rows, good: np.ndarray, hint: np.ndarray | None = None, steps: int = 400, rate: float = 0.3,
+            decay: float = 1e-4) -> None:
+        """Learn from labelled rows. ``hint`` has a weight for each feature; how much it counts is learned too."""
         self.weights[:] = 0
-        seen = np.full(len(self.weights), 1e-8)
         if not len(good):
             return
+        if hint is not None and hint.any():
+            said = np.bincount(rows.owner, hint[rows.columns] * rows.values, len(rows))
+            hint = hint / max(said.std(), 1e-6)
+            wider = _Linear(len(hint) + 1)
+            wider.fit(rows.with_column(len(hint), said / max(said.std(), 1e-6)), good, None, steps, rate, decay)
+            self.weights[:-1] = wider.weights[:-2] + wider.weights[-2] * hint
+            self.weights[-1] = wider.weights[-1]
+            return
+        seen = np.full(len(self.weights), 1e-8)
         for _ in range(steps):
             error = 1 / (1 + np.exp(-np.clip(self.logits(rows), -30, 30))) - good
             slope = np.append(np.bincount(rows.columns, error[rows.owner] * rows.values, len(self.weights) - 1),
@@ -66,6 +80,10 @@ class _Rows:
     def __len__(self) -> int:
         return self.count
 
+    def with_column(self, column: int, values: np.ndarray) -> _Rows:
+        return _Rows(np.append(self.columns, np.full(self.count, column)), np.append(self.values, values),
+                     np.append(self.owner, np.arange(self.count)), self.count)
+
     def take(self, chosen: np.ndarray) -> _Rows:
         place = np.full(self.count, -1)
         place[chosen] = np.arange(len(chosen))
@@ -121,44 +139,36 @@ class QualityModel:
     joint: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, *, labelled: int = 6000, unlabelled: int = 3000,
-              rounds: int = 3, sure: float = 0.97) -> QualityModel:
-        """Fit on at most ``labelled`` labelled documents and ``unlabelled`` others, drawn by hash.
+    def train(cls, docs: DataFrame, labels: DataFrame, *, labelled: int = 6000, rounds: int = 3,
+              sure: float = 0.97) -> QualityModel:
+        """Fit on at most ``labelled`` labelled documents, drawn by hash, and all others without their labels.
 
         ``docs`` needs doc_id and text, and may have source and lang; ``labels`` needs doc_id and
-        is_good. In each of ``rounds``, documents that one view is ``sure`` about teach the other.
+        is_good. Between ``rounds``, documents that one view is ``sure`` about teach the other.
         Without labels the model accepts every document."""
         docs = docs.select(*(c for c in ("doc_id", "text", "source", "lang") if c in docs.columns))
-        drawn = (labels.filter("doc_id IS NOT NULL AND is_good IS NOT NULL").groupBy("doc_id")
-                 .agg(F.min("is_good").alias("is_good")).orderBy(F.xxhash64("doc_id")).limit(labelled))
-        others = (docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").filter("doc_id IS NOT NULL")
-                  .distinct().orderBy(F.xxhash64("doc_id")).limit(unlabelled))
-        # At most labelled + unlabelled rows.
-        chosen = F.broadcast(drawn.unionByName(others, allowMissingColumns=True))
+        # At most ``labelled`` rows.
+        drawn = F.broadcast(labels.filter("doc_id IS NOT NULL AND is_good IS NOT NULL").groupBy("doc_id")
+                            .agg(F.min("is_good").alias("is_good")).orderBy(F.xxhash64("doc_id")).limit(labelled))
         packed = F.arrow_udf(_packed, "struct<columns binary, values binary>")
-        rows = (docs.join(chosen, "doc_id").select("doc_id", "is_good", packed(docs["text"]).alias("text"),
-                                                   _facts(docs).alias("facts")).toArrow())
+        rows = (docs.join(drawn, "doc_id").select("doc_id", "is_good", packed(docs["text"]).alias("text"),
+                                                  _facts(docs).alias("facts")).toArrow())
         rows = rows.take(np.argsort(rows["doc_id"].to_numpy(), kind="stable")).combine_chunks()
-        return cls._fitted(_unpacked(rows["text"]), _fact_rows(pa.chunked_array(rows["facts"]).combine_chunks()),
-                           rows["is_good"].cast(pa.float64()).to_numpy(), rounds, sure)
-
-    @classmethod
-    def _fitted(cls, texts: _Rows, facts: _Rows, good: np.ndarray, rounds: int, sure: float) -> QualityModel:
-        known, pool = np.flatnonzero(~np.isnan(good)), np.flatnonzero(np.isnan(good))
-        held, taught = known[::5], np.setdiff1d(known, known[::5])
-        views = [(_Linear(WORD_BUCKETS + _STYLES), texts), (_Linear(FACT_BUCKETS), facts)]
-        lessons = [(pool[:0], good[:0]), (pool[:0], good[:0])]
-        for _ in range(rounds):
-            for (model, rows), (extra, guess) in zip(views, lessons, strict=True):
-                model.fit(rows.take(np.concatenate([taught, extra])), np.concatenate([good[taught], guess]))
-            sayings = [1 / (1 + np.exp(-model.logits(rows.take(pool)))) for model, rows in views]
-            certain = [np.flatnonzero((s >= sure) | (s <= 1 - sure)) for s in sayings]
-            lessons = [(pool[certain[i]], np.round(sayings[i][certain[i]])) for i in (1, 0)]
-        logits = np.stack([model.logits(rows.take(held)) for model, rows in views], 1)
+        good = rows["is_good"].cast(pa.float64()).to_numpy()
+        held = np.arange(len(good)) % 5 == 0
+        views = [_Linear(WORD_BUCKETS + _STYLES), _Linear(FACT_BUCKETS)]
+        known = [_unpacked(rows["text"]), _fact_rows(pa.chunked_array(rows["facts"]).combine_chunks())]
+        hints = [None, None]
+        for step in range(rounds):
+            for view, own, hint in zip(views, known, hints, strict=True):
+                view.fit(own.take(np.flatnonzero(~held)), good[~held], hint)
+            if len(good) and step < rounds - 1:
+                hints = _lessons(docs.join(drawn, "doc_id", "left_anti"), views, sure)
+        logits = np.stack([view.logits(own.take(np.flatnonzero(held))) for view, own in zip(views, known, strict=True)], 1)
         joint = _Linear(2)
-        joint.fit(_Rows(np.tile(np.arange(2), len(held)), logits.ravel(), np.repeat(np.arange(len(held)), 2), len(held)),
-                  good[held], steps=400)
-        return cls(views[0][0].weights, views[1][0].weights, joint.weights)
+        joint.fit(_Rows(np.tile(np.arange(2), len(logits)), logits.ravel(), np.repeat(np.arange(len(logits)), 2), len(logits)),
+                  good[held])
+        return cls(views[0].weights, views[1].weights, joint.weights)
 
     def score(self, docs: DataFrame) -> Column:
         """A column for ``docs``: text_score, fact_score and score, probabilities of a good document.
@@ -181,6 +191,45 @@ class QualityModel:
         return F.arrow_udf(score, "text_score double, fact_score double, score double")(docs["text"], _facts(docs))
 
 
+def _lessons(docs: DataFrame, views: list[_Linear], sure: float) -> list[np.ndarray]:
+    """For each view, how much more often its features occur in documents that the other is sure are good than
+    in those that it is sure are poor, as logarithms. Only sums by feature come to Spark's driver."""
+    sizes = [len(view.weights) - 1 for view in views]
+    sent = docs.sparkSession.sparkContext.broadcast(views)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last entry counts documents.
+        sums = [np.zeros((2, size + 1)) for size in sizes]
+        for batch in batches:
+            for low in range(0, len(batch), 500):
+                part = batch.slice(low, 500)
+                rows = [_text_rows(part["text"]), _fact_rows(part["facts"])]
+                sayings = [view.logits(own) for view, own in zip(sent.value, rows, strict=True)]
+                for total, own, said in zip(sums, rows, sayings[::-1], strict=True):
+                    for kind, certain in enumerate((said <= -border, said >= border)):
+                        chosen = certain[own.owner]
+                        total[kind, :-1] += np.bincount(own.columns[chosen], own.values[chosen], total.shape[1] - 1)
+                        total[kind, -1] += certain.sum()
+        for view, total in enumerate(sums):
+            kind, feature = np.nonzero(total)
+            # Whole numbers, so that the order in which tasks end does not matter.
+            yield pa.record_batch({"view": pa.array(np.full(len(kind), view), pa.int32()), "kind": pa.array(kind, pa.int32()),
+                                   "feature": pa.array(feature, pa.int32()),
+                                   "total": np.round(total[kind, feature] * 1024).astype(np.int64)})
+
+    border = float(np.log(sure / (1 - sure)))
+    sums = (docs.select("text", _facts(docs).alias("facts")).mapInArrow(add_up, "view int, kind int, feature int, total long")
+            .groupBy("view", "kind", "feature").agg(F.sum("total").alias("total")).toArrow())
+    hints = []
+    for view, size in enumerate(sizes):
+        own = sums.filter(pc.equal(sums["view"], view))
+        total = np.zeros((2, size + 1))
+        total[own["kind"].to_numpy(), own["feature"].to_numpy()] = own["total"].to_numpy() / 1024
+        share = (total[:, :-1] + 1) / (total[:, -1:] + 2)
+        hints.append(np.log(share[1] / share[0]) if total[:, -1].all() else np.zeros(size))
+    return hints
+
+
 def _packed(texts: pa.Array) -> pa.Array:
     """Features of each text with equal words summed, so that long texts stay small."""
     rows = [_text_rows(texts[i:i + 1]) for i in range(len(texts))]

@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import random
 
-from rosterflow.llm.quality import QualityModel
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from rosterflow.llm.quality import (
+    _STYLES,
+    FACT_BUCKETS,
+    STEM_WEIGHT,
+    WORD_BUCKETS,
+    QualityModel,
+    _facts,
+    _lessons,
+    _Linear,
+    _text_rows,
+)
 
 
 def test_held_out_documents_with_inflected_insults_are_found(spark):
@@ -30,3 +44,21 @@ def test_without_labels_every_document_is_accepted(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     model = QualityModel.train(docs, spark.createDataFrame([], "doc_id long, is_good boolean"))
     assert docs.filter(model.score(docs)["score"] >= 0.5).count() == 2
+
+
+def test_every_unlabelled_document_teaches_the_other_view(spark):
+    docs = spark.range(7000).selectExpr("id AS doc_id", "concat('word ', if(id % 7 < 3, 'zwokk', 'fine')) AS text",
+                                        "if(id % 7 < 3, 'spam', 'news') AS source").repartition(6)
+    views = [_Linear(WORD_BUCKETS + _STYLES), _Linear(FACT_BUCKETS)]
+    # Only the second view knows anything: it is sure about both sources.
+    for source, weight in (("news", 9.0), ("spam", -9.0)):
+        of_source = docs.filter(f"source = '{source}'")
+        views[1].weights[of_source.select(_facts(of_source)[0].alias("f")).first()["f"]] = weight
+    text, facts = _lessons(docs, views, 0.97)
+    assert not facts.any()
+    rows = _text_rows(pa.array(["word fine", "word zwokk"]))
+    fine, zwokk = (set(rows.columns[(rows.owner == i) & (rows.columns < WORD_BUCKETS)]) for i in range(2))
+    (common,), (good,), (poor,) = fine & zwokk, fine - zwokk, zwokk - fine
+    assert text[good] == pytest.approx(np.log((4000 * STEM_WEIGHT + 1) / 4002 / (1 / 3002)), abs=1e-3)
+    assert text[poor] == pytest.approx(np.log(1 / 4002 / ((3000 * STEM_WEIGHT + 1) / 3002)), abs=1e-3)
+    assert abs(text[common]) < 1e-3
