@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from rosterflow import RosterModel
 from rosterflow.operators.checks import check_expected
+from rosterflow.plans import reports
 
 
 def _pct(a, b):
@@ -84,13 +85,16 @@ def test_service_snapshot_equals_brute_force(model, latest):
         assert _close(row[c], executive[c]) if isinstance(row[c], float) else row[c] == executive[c]
 
 
-def test_report_snapshot_only_for_the_latest_period(spark, model):
-    from rosterflow.plans import reports
-    snap = model.get("service_snapshot")
-    label = snap.first()["period_label"]
-    assert reports.report_snapshot(snap).count() == 1
-    assert reports.report_snapshot(snap, label).count() == 1
-    assert reports.report_snapshot(snap, "1999-01-S1").count() == 0
+def test_report_snapshot_only_for_the_latest_period(model):
+    label = model.get("service_snapshot").first()["period_label"]
+    for period, rows in ((None, 1), (label, 1), ("1999-01-S1", 0), ("no week", 0)):
+        assert RosterModel(model.inputs, period=period).get("report_snapshot").count() == rows
+
+
+def test_number_of_top_regions_can_be_set(model):
+    regions = model.get("region_weekly")
+    assert reports.top_n_with_others(regions, model.latest_week, n=2).count() == min(
+        3, regions.filter(f"period_order = {model.latest_week}").count())
 
 
 def test_operational_facts_equal_their_sources(model, latest):
