@@ -46,11 +46,11 @@ def varied_texts(seed, groups=12, copies=12):
 
 
 def test_groups_equal_pairwise_comparison(spark):
-    for words, seed, block in ((4, 1, 4096), (5, 2, 7)):
+    for words, seed, blocks in ((4, 1, {}), (5, 2, {"block_sketches": 7, "block_shingles": 400})):
         rows = varied_texts(seed)
         docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows],
                                      "doc_id long, text string, component_id string, kept int")
-        got = near_dedup.near_duplicates(docs, words=words, block=block).collect()
+        got = near_dedup.near_duplicates(docs, words=words, **blocks).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, words, 80)
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
@@ -83,6 +83,24 @@ def test_dense_and_sparse_groups_in_memory():
     assert len(a) < 60
 
 
+def test_sketches_part_different_documents_and_lose_no_link():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 1 << 62, 60, dtype=np.uint64)
+    sets = []
+    for size in (4, 6, 20, 47, 49, 60, 300, 3000):
+        base = np.unique(rng.integers(0, 1 << 62, size, dtype=np.uint64))
+        sets += [base, *(np.sort(rng.permutation(base)[len(base) // 5:]) for _ in range(4))]
+    different = [np.unique(np.concatenate([passage, rng.integers(0, 1 << 62, 400, dtype=np.uint64)]))
+                 for _ in range(200)]
+    both = sets + different
+    group = near_dedup.likely_groups([s[:near_dedup.RETAINED] for s in both], np.array([len(s) for s in both]), 0.8)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
+                assert group[i] == group[j]
+    assert len(set(group[len(sets):])) == len(different)
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7), (200, 200)]
     got = {r.node: r.component for r in
