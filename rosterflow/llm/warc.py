@@ -65,9 +65,21 @@ def read_archives(index: DataFrame) -> DataFrame:
     return frames.repartition("bundle", "frame_start").mapInArrow(_read, _RECORD)
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Arrow names it: Spark calls S3 s3a or s3n, and dbfs is mounted on every worker."""
+    scheme, _, place = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{place}"
+    return f"/dbfs/{place.lstrip('/')}" if scheme == "dbfs" else path
+
+
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
 def frame_table(bundle: str) -> list[tuple[int, int]]:
     """Start and packed size of each frame, from the table at the end of the file."""
-    files, path = fs.FileSystem.from_uri(bundle)
+    files, path = _file_system(bundle)
     with files.open_input_file(path) as file:
         size = file.size()
         count, _, magic = struct.unpack("<IBI", file.read_at(9, size - 9))
@@ -103,7 +115,7 @@ class _Bundle:
     def __init__(self, folder: str) -> None:
         import zstandard
         self.name = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        files, path = fs.FileSystem.from_uri(self.name)
+        files, path = _file_system(self.name)
         files.create_dir(path.rpartition("/")[0], recursive=True)
         self.file = files.open_output_stream(path, compression=None)
         self.pack = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
@@ -159,7 +171,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for row in batch.to_pylist():
-            files, path = fs.FileSystem.from_uri(row["bundle"])
+            files, path = _file_system(row["bundle"])
             with files.open_input_file(path) as file:
                 frame = unpack(file.read_at(row["frame_bytes"], row["frame_start"]))
             yield pa.RecordBatch.from_pylist(list(_records(frame)), schema=pa.schema([

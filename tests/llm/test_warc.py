@@ -41,3 +41,10 @@ def test_small_payloads_may_stay_apart_and_empty_table(spark):
     found = warc.read_archives(warc.archive(pages, least_shared=3))
     assert {r.record_type for r in found.collect()} == {"response"}
     assert warc.read_archives(warc.archive(pages.limit(0))).count() == 0
+
+
+def test_names_of_stores():
+    assert warc.arrow_uri("s3a://bucket/a b/c") == "s3://bucket/a b/c"
+    assert warc.arrow_uri("dbfs:/tmp/c") == warc.arrow_uri("dbfs:///tmp/c") == "/dbfs/tmp/c"
+    assert warc.arrow_uri("file:/tmp/c") == "file:/tmp/c"
+    assert warc.arrow_uri("/tmp/c") == "/tmp/c"
