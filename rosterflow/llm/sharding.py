@@ -77,9 +77,14 @@ def _ranked(rows: DataFrame, key: Column, per_key: int) -> DataFrame:
     parts = max(1, -(-per_key // RANKED))
     rows = rows.withColumn("key", key).withColumn("part", F.pmod("draw", F.lit(parts)))
     place = ["key", "class", "part"]
-    before = Window.partitionBy("key").orderBy("class", "part")
-    offsets = rows.groupBy(*place).agg(F.count("*").alias("n")).select(
-        *place, (F.sum("n").over(before) - F.col("n")).alias("offset"))
+    counts = rows.groupBy(*place).agg(F.count("*").alias("n"))
+    # Classes are summed up before the parts within each, so that no window takes all parts of a key.
+    classes = counts.groupBy("key", "class").agg(F.sum("n").alias("n")).select(
+        "key", "class", (F.sum("n").over(Window.partitionBy("key").orderBy("class")) - F.col("n")).alias("before"))
+    ahead = F.sum("n").over(Window.partitionBy("key", "class").orderBy("part")) - F.col("n")
+    # At most one row per shard and class is broadcast.
+    offsets = (counts.withColumn("ahead", ahead).join(F.broadcast(classes), ["key", "class"])
+               .select(*place, (F.col("before") + F.col("ahead")).alias("offset")))
     within = F.row_number().over(Window.partitionBy(*place).orderBy("link", "doc_id", "size"))
     return (rows.withColumn("within", within).join(offsets, place)
             .withColumn("rank", F.col("offset") + F.col("within") - 1).drop(*place[::2], "offset", "within"))
