@@ -12,6 +12,9 @@ through their first ``length`` bytes, and only where a repeat is possible:
    significant digits first, eight bytes a pass; groups of one drop out, and the groups left
    after the last pass are the windows that occur more than once.
 
+In the last two steps Spark sorts each partition by string, on disk if need be, and a task takes a few
+megabytes of whole strings at a time. Its memory thus does not depend on the size of the partition.
+
 A string that stands in very many surroundings, such as a line of most texts, would bring them all
 to one task. Its windows are filed one by one instead, each under a hash of its own, so that equal
 ones still meet and the second step settles them."""
@@ -36,6 +39,9 @@ KEY_BYTES = 32
 FREQUENT = 4096
 #: One text in so many tells which strings these are.
 SAMPLED = 16
+#: Bytes of entries that a task takes at once, and bytes of text. Ordering takes some 50 times the first.
+GATHERED = 4 << 20
+READ = 16 << 20
 
 #: An entry covers the windows that start from ``low`` to ``high``; ``key_at`` is where its string is.
 _ENTRY = "key long, whole long, doc_id long, low int, high int, key_at int"
@@ -53,12 +59,12 @@ def repeated_spans(docs: DataFrame, *, length: int = 100) -> DataFrame:
     if length <= KEY_BYTES:
         raise ValueError(f"length must be above {KEY_BYTES}")
     texts = docs.select("doc_id", "text").filter(f"doc_id IS NOT NULL AND octet_length(text) >= {length}")
-    judged = written(_dealt(texts, length).repartition("key").mapInArrow(_judged, _ENTRY + ", kind int"), "entries")
+    judged = written(_dealt(texts, length).repartition("key").sortWithinPartitions("key").mapInArrow(_judged, _ENTRY + ", kind int"), "entries")
     asked = judged.filter(F.col("kind") == _ASKED).groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "low", "high")).alias("asked"))
     windows = (texts.join(asked.hint("merge"), "doc_id").mapInArrow(
         lambda b: _cut_out(b, length), "key long, doc_id long, low int, part binary"))
-    found = windows.repartition("key").mapInArrow(lambda b: _ordered(b, length), "doc_id long, low int, high int")
+    found = windows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _ordered(b, length), "doc_id long, low int, high int")
     return (judged.filter(F.col("kind") == _COVERED).select("doc_id", "low", "high").unionByName(found)
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
                 F.col("low").alias("start"), (F.col("high") + length).alias("end")))).alias("spans"))
@@ -92,12 +98,16 @@ def _entries(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarra
     for batch in batches:
         data, bounds = text_bytes(batch["text"])
         ids = batch["doc_id"].to_numpy()
-        parts = []
+        parts, size = [], 0
         for i in np.argsort(ids, kind="stable"):
             text = data[bounds[i]:bounds[i + 1]]
             for at in range(0, len(text) - length + 1, PIECE_BYTES):
                 key, whole, low, high, key_at = _filed(text[at:at + PIECE_BYTES + length - 1], length, frequent)
                 parts.append((key, whole, np.full(len(key), ids[i]), low + at, high + at, key_at + at))
+                size += PIECE_BYTES if at else min(len(text), PIECE_BYTES)
+                if size >= READ:
+                    yield from _settled([np.concatenate(column) for column in zip(*parts, strict=True)])
+                    parts, size = [], 0
         if parts:
             yield from _settled([np.concatenate(column) for column in zip(*parts, strict=True)])
 
@@ -156,11 +166,26 @@ def _lowest(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(behind[:len(values) - span + 1], ahead[span - 1:len(values)])
 
 
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by key in tables of about ``GATHERED`` bytes, each with all rows of its keys."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= GATHERED:
+            table = pa.Table.from_batches(held)
+            keys = table["key"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last:
+                yield table.slice(0, last)
+            held, size = table.slice(last).to_batches(), 0
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same for all entries of a task, which has all of each key."""
-    full = [b for b in batches if b.num_rows]
-    if full:
-        table = pa.Table.from_batches(full)
+    """The same for all entries of a task, which has all of each key, in order."""
+    for table in _whole_keys(batches):
         rest = table.filter(pc.equal(table["kind"], _ASKED))
         yield from table.filter(pc.equal(table["kind"], _COVERED)).to_batches()
         yield from _settled([rest[name].to_numpy() for name in rest.column_names[:6]], final=True)
@@ -220,28 +245,25 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 def _ordered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Windows that another one of an earlier start equals, as runs of starts."""
-    full = [b for b in batches if b.num_rows]
-    if not full:
-        return
-    table = pa.Table.from_batches(full)
-    data, bounds = text_bytes(table["part"].combine_chunks())
-    sizes = np.diff(bounds) - length + 1
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    shift = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    start = bounds[owner] + shift
-    doc, low = table["doc_id"].to_numpy()[owner], table["low"].to_numpy()[owner] + shift
-    group = equal_windows(data, start, length)
-    some = np.flatnonzero(group >= 0)
-    some = some[np.lexsort((low[some], doc[some], group[some]))]
-    new = np.diff(group[some], prepend=-1) != 0
-    first = some[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(some) else some
-    later = some[(doc[some] != doc[first]) | (low[some] != low[first])]
-    later = later[np.lexsort((low[later], doc[later]))]
-    doc, low = doc[later], low[later]
-    begins = np.ones(len(doc), bool)
-    begins[1:] = (doc[1:] != doc[:-1]) | (low[1:] > low[:-1] + 1)
-    yield pa.record_batch({"doc_id": doc[begins], "low": low[begins].astype(np.int32),
-                           "high": low[np.append(begins[1:], True)[:len(doc)]].astype(np.int32)})
+    for table in _whole_keys(batches):
+        data, bounds = text_bytes(table["part"].combine_chunks())
+        sizes = np.diff(bounds) - length + 1
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        shift = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        start = bounds[owner] + shift
+        doc, low = table["doc_id"].to_numpy()[owner], table["low"].to_numpy()[owner] + shift
+        group = equal_windows(data, start, length)
+        some = np.flatnonzero(group >= 0)
+        some = some[np.lexsort((low[some], doc[some], group[some]))]
+        new = np.diff(group[some], prepend=-1) != 0
+        first = some[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(some) else some
+        later = some[(doc[some] != doc[first]) | (low[some] != low[first])]
+        later = later[np.lexsort((low[later], doc[later]))]
+        doc, low = doc[later], low[later]
+        begins = np.ones(len(doc), bool)
+        begins[1:] = (doc[1:] != doc[:-1]) | (low[1:] > low[:-1] + 1)
+        yield pa.record_batch({"doc_id": doc[begins], "low": low[begins].astype(np.int32),
+                               "high": low[np.append(begins[1:], True)[:len(doc)]].astype(np.int32)})
 
 
 def equal_windows(data: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:

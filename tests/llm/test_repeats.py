@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from rosterflow.llm import repeats
 from rosterflow.llm.repeats import equal_windows, without_repeats
@@ -68,6 +69,19 @@ def test_line_in_many_surroundings_is_dealt_to_many_keys(spark, monkeypatch):
     assert dealt.groupBy("key").agg({"whole": "approx_count_distinct"}).agg({"approx_count_distinct(whole)": "max"}).first()[0] < 20
 
 
+def test_a_task_takes_few_strings_at_a_time(monkeypatch):
+    monkeypatch.setattr(repeats, "GATHERED", 4000)
+    taken, order = [], repeats.equal_windows
+    monkeypatch.setattr(repeats, "equal_windows", lambda data, start, length: taken.append(len(start)) or order(data, start, length))
+    # Two equal entries under each of 500 strings, in batches that end between the two.
+    keys = np.repeat(np.arange(500), 2)
+    rows = pa.RecordBatch.from_pydict({"key": keys, "doc_id": np.arange(1000), "low": np.zeros(1000, np.int32),
+                                       "part": pa.array([b"".join(b"%d %d," % (k, i) for i in range(30))[:120] for k in keys], pa.binary())})
+    found = [d for b in repeats._ordered((rows.slice(i, 7) for i in range(0, 1000, 7)), 100) for d in b["doc_id"].to_pylist()]
+    assert sorted(found) == list(range(1, 1000, 2))
+    assert sum(taken) == 21000 and max(taken) < 1500
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     text = "".join(map(str, range(100)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
