@@ -1,12 +1,13 @@
 """Main text of web pages.
 
-A page that marks its article (``article``, ``main``) gives the text in there, less the parts that are
-named as something else: a menu, an advert, comments. Some text stays in doubt: all of a page that marks
-no article or only a teaser, and parts with a name like ``related-work``, which may be a list of links or
-a chapter. There the other pages of the host decide. Their token streams in doubt are put together,
-suffixes are ordered as deep as the shortest passage that counts, and passages that repeat on several
-pages are boilerplate. Unique runs stay. Text beyond doubt is spared this, since sites print articles
-more than once."""
+The text of all pages of a host is put together. Its suffixes are ordered as deep as the shortest passage
+that counts, and passages that repeat on several pages are boilerplate. Unique runs stay.
+
+The markup then checks this. Parts that are named as something else, such as a menu, an advert or comments,
+are left out though they may be unique. Text that a page marks as its article (``article``, ``main``) is
+kept though it may repeat, since sites print articles and their paragraphs more than once. Text stays in
+doubt, and loses its repeated runs, on pages that mark no article or only a teaser, and in parts with a
+name like ``related-work``, which may be a list of links or a chapter."""
 
 from __future__ import annotations
 
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.llm.repeats import whole_keys
 from rosterflow.llm.storage import written
-from rosterflow.llm.words import SPACED, ngram_hashes, text_bytes, word_hashes
+from rosterflow.llm.words import SPACED, mixed, ngram_hashes, text_bytes, word_hashes
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
                      |<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S | re.X)
@@ -65,27 +67,22 @@ def main_text(pages: DataFrame, *, least_words: int = 8, least_pages: int = 3) -
     """Columns page_id, url and blocks (array<string>) for every row of ``pages``.
 
     ``pages`` needs page_id, url and html. A block has its character references decoded and white
-    space made single spaces. A null html has no blocks. Text in doubt loses runs of ``least_words``
-    words or more that ``least_pages`` different texts of the host's pages have; copies of a page
-    count as one."""
-    parsed = pages.select("page_id", "url", F.arrow_udf(_parse, "blocks array<string>, doubtful array<boolean>")(
-        F.coalesce("html", F.lit(""))).alias("found")).select("page_id", "url", "found.*")
-    parsed = written(parsed.withColumn("row", F.monotonically_increasing_id()).withColumn(
-        "host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/]*://(?:[^/@]*@)?([^/:?#]*)", 1))), "pages")
-    in_doubt = F.exists("doubtful", lambda d: d)
-    open_pages = parsed.filter(in_doubt)
-    text = F.array_join(F.filter("blocks", lambda _, i: F.get("doubtful", i)), "\n")
-    grams = open_pages.select("row", "host", text.alias("text"), F.xxhash64(text).alias("page")).mapInArrow(
-        lambda b: _suffixes(b, least_words), "row long, host string, page long, suffix long")
-    repeated = (grams.groupBy("host", "suffix").agg(F.count_distinct("page").alias("n")).filter(F.col("n") >= least_pages)
-                .drop("n"))
-    common = grams.join(repeated, ["host", "suffix"]).groupBy("row").agg(F.collect_set("suffix").alias("repeated"))
-    cleaned = F.arrow_udf(lambda blocks, doubtful, repeated: _unique(blocks, doubtful, repeated, least_words), "array<string>")
-    # Only pages with text in doubt meet the passages of their host.
-    rest = (open_pages.join(common, "row", "left")
-            .withColumn("blocks", F.when(F.col("repeated").isNull(), F.col("blocks"))
-                        .otherwise(cleaned("blocks", "doubtful", F.coalesce("repeated", F.array().cast("array<long>"))))))
-    columns = ["page_id", "url", "blocks"]
+    space made single spaces. A null html has no blocks. A passage of ``least_words`` words or more is
+    boilerplate if ``least_pages`` different texts of the host's pages have it; copies of a page count as one."""
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/]*://(?:[^/@]*@)?([^/:?#]*)", 1))
+    parsed = pages.select("page_id", "url", F.xxhash64(host).alias("host"), F.arrow_udf(
+        _parse, "blocks array<string>, doubtful array<boolean>")(F.coalesce("html", F.lit(""))).alias("found")).select(
+        "page_id", "url", "host", "found.*").withColumn("page", F.xxhash64("host", F.array_join("blocks", "\n")))
+    suffixes = parsed.select("host", "page", F.array_join("blocks", "\n").alias("text")).mapInArrow(
+        lambda b: _suffixes(b, least_words), "key long, page long")
+    repeated = suffixes.repartition("key").sortWithinPartitions("key", "page").mapInArrow(
+        lambda b: _repeated(b, least_pages), "key long, page long")
+    # Written first, so that its size is known and a small table is not joined by shuffling all texts.
+    common = written(repeated.groupBy("page").agg(F.collect_list("key").alias("repeated")), "passages")
+    cleaned = F.arrow_udf(lambda *columns: _unique(*columns, least_words), "array<string>")
+    columns, in_doubt = ["page_id", "url", "blocks"], F.exists("doubtful", lambda d: d)
+    # Only pages with text in doubt can lose any, so the others are not shuffled.
+    rest = parsed.filter(in_doubt).join(common, "page", "left").withColumn("blocks", cleaned("blocks", "doubtful", "host", "repeated"))
     return parsed.filter(~in_doubt).select(*columns).unionByName(rest.select(*columns))
 
 
@@ -174,33 +171,54 @@ def _named(names: str, article: int) -> int:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The first ``words`` words of each suffix of a page, each once."""
+    """The first ``words`` words of each suffix of a page, each once, as a hash that differs between hosts."""
     for batch in batches:
         hashes, first = word_hashes(*text_bytes(batch["text"]), SPACED)
         grams, starts = ngram_hashes(hashes, first, words)
-        own = [np.unique(grams[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-        rows = pa.array(np.repeat(np.arange(len(own)), [len(g) for g in own]))
-        yield pa.record_batch({**{name: batch[name].take(rows) for name in ("row", "host", "page")},
-                               "suffix": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)})
+        host = batch["host"].to_numpy().view(np.uint64)
+        own = [np.unique(_on_host(grams[a:b], h)) for a, b, h in zip(starts[:-1], starts[1:], host, strict=True)]
+        rows = np.repeat(np.arange(len(own)), [len(g) for g in own])
+        yield pa.record_batch({"key": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64),
+                               "page": batch["page"].to_numpy()[rows]})
+
+
+def _on_host(grams: np.ndarray, host: np.uint64) -> np.ndarray:
+    return mixed(grams ^ host)
+
+
+def _repeated(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Of ordered suffixes, those that begin alike on ``least`` pages or more, once for each page."""
+    for table in whole_keys(batches):
+        key, page = table["key"].to_numpy(), table["page"].to_numpy()
+        new_key = np.ones(len(key), bool)
+        new_key[1:] = key[1:] != key[:-1]
+        new = new_key.copy()
+        new[1:] |= page[1:] != page[:-1]
+        pages = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key))
+        chosen = new & (pages[np.cumsum(new_key) - 1] >= least)
+        yield pa.record_batch({"key": key[chosen], "page": page[chosen]})
 
 
-def _unique(blocks: pa.Array, doubtful: pa.Array, repeated: pa.Array, words: int) -> pa.Array:
+def _unique(blocks: pa.Array, doubtful: pa.Array, host: pa.Array, repeated: pa.Array, words: int) -> pa.Array:
     """Blocks without the words in doubt that repeated passages cover."""
     out = []
-    for own, doubts, common in zip(blocks.to_pylist(), doubtful.to_pylist(), repeated.to_pylist(), strict=True):
-        text = pa.array(["\n".join(b for b, doubt in zip(own, doubts, strict=True) if doubt)], pa.string())
-        hashes, first = word_hashes(*text_bytes(text), SPACED)
-        grams, _ = ngram_hashes(hashes, first, words)
+    for own, doubts, site, common in zip(blocks.to_pylist(), doubtful.to_pylist(), host.to_numpy().view(np.uint64),
+                                         repeated.to_pylist(), strict=True):
+        if not common:
+            out.append(own)
+            continue
+        hashes, first = word_hashes(*text_bytes(pa.array(["\n".join(own)], pa.string())), SPACED)
+        grams = _on_host(ngram_hashes(hashes, first, words)[0], site)
         covered = np.zeros(len(hashes) + words, bool)
         for at in np.flatnonzero(np.isin(grams.view(np.int64), np.array(common, np.int64))):
             covered[at:at + words] = True
         rest, at = [], 0
         for block, doubt in zip(own, doubts, strict=True):
+            # Words as they were hashed: other white space does not part them.
+            parts = block.split(" ")
             if doubt:
-                # Words as they were hashed: other white space does not part them.
-                parts = block.split(" ")
                 block = " ".join(w for w, gone in zip(parts, covered[at:at + len(parts)], strict=True) if not gone)
-                at += len(parts)
+            at += len(parts)
             rest += [block] if block else []
         out.append(rest)
     return pa.array(out, pa.list_(pa.string()))

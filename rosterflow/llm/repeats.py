@@ -166,7 +166,7 @@ def _lowest(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(behind[:len(values) - span + 1], ahead[span - 1:len(values)])
 
 
-def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by key in tables of about ``GATHERED`` bytes, each with all rows of its keys."""
     held, size = [], 0
     for batch in batches:
@@ -185,7 +185,7 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same for all entries of a task, which has all of each key, in order."""
-    for table in _whole_keys(batches):
+    for table in whole_keys(batches):
         rest = table.filter(pc.equal(table["kind"], _ASKED))
         yield from table.filter(pc.equal(table["kind"], _COVERED)).to_batches()
         yield from _settled([rest[name].to_numpy() for name in rest.column_names[:6]], final=True)
@@ -245,7 +245,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 def _ordered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Windows that another one of an earlier start equals, as runs of starts."""
-    for table in _whole_keys(batches):
+    for table in whole_keys(batches):
         data, bounds = text_bytes(table["part"].combine_chunks())
         sizes = np.diff(bounds) - length + 1
         owner = np.repeat(np.arange(len(sizes)), sizes)
