@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from rosterflow.plans.model import RosterModel
@@ -11,3 +12,9 @@ def test_cleaned_rows_are_written_in_the_order_of_their_files(spark, data_root,
     model = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001"), fact_dir=scratch)
     assert model.get("cleaned_rows").count() == model.inputs.raw.count()
     assert not any("period_order=" in file for file in model.get("cleaned_rows").inputFiles())
+
+
+def test_a_check_of_keys_writes_no_points(spark, data_root, scratch):
+    model = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001"), fact_dir=scratch)
+    model.get("check_unique").collect()
+    assert glob.glob(f"{scratch}/*/region_weekly") and not glob.glob(f"{scratch}/*/points_weekly")
