@@ -91,6 +91,9 @@ def assignments_weekly(roster: DataFrame) -> DataFrame:
     return (
         _keyed_person_rows(roster)
         .filter(F.col("person").isNotNull())
+        # Few rows are alike, so they are dealt out before they are grouped: no task holds the groups of a whole
+        # file, and what is later counted or compared by person needs no further shuffle.
+        .repartition("period_order", "modality", "person")
         .groupBy(*PERIOD, "modality", "person", "route", *POINT)
         .agg(
             F.max("frequency").alias("load"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+from rosterflow.plans import people, points
 from rosterflow.plans.model import RosterModel
 
 
@@ -18,3 +19,10 @@ def test_a_check_of_keys_writes_no_points(spark, data_root, scratch):
     model = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001"), fact_dir=scratch)
     model.get("check_unique").collect()
     assert glob.glob(f"{scratch}/*/region_weekly") and not glob.glob(f"{scratch}/*/points_weekly")
+
+
+def test_workloads_of_people_need_one_shuffle(spark, data_root):
+    rows = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001")).get("dated_roster")
+    rows = spark.createDataFrame(rows.limit(50).collect(), rows.schema)
+    work = people.person_weekly(points.assignments_weekly(rows))
+    assert work._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
