@@ -12,17 +12,19 @@ name like ``related-work``, which may be a list of links or a chapter."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Mapping
 from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.repeats import whole_keys
 from rosterflow.llm.storage import written
-from rosterflow.llm.words import SPACED, mixed, ngram_hashes, text_bytes, word_hashes
+from rosterflow.llm.words import SPACED, ngram_hashes, text_bytes, word_hashes
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
                      |<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S | re.X)
@@ -63,6 +65,14 @@ SURE, DOUBTFUL, OTHER = 0, 1, 2
 #: What text is in: the main part of a page, or an article.
 MAIN, ARTICLE = 1, 2
 
+#: The suffixes of a host with more pages than this are dealt out to several groups, so that each stays small.
+HOST_PAGES = 2048
+#: Pages and bytes of text that a task handles at once.
+PARSED, READ = 512, 4 << 20
+#: Suffixes are compared within their group by this part of their hash; the rest of it tells the group.
+_COMPARED = np.uint64((1 << 48) - 1)
+
+
 def main_text(pages: DataFrame, *, least_words: int = 8, least_pages: int = 3) -> DataFrame:
     """Columns page_id, url and blocks (array<string>) for every row of ``pages``.
 
@@ -70,23 +80,31 @@ def main_text(pages: DataFrame, *, least_words: int = 8, least_pages: int = 3) -
     space made single spaces. A null html has no blocks. A passage of ``least_words`` words or more is
     boilerplate if ``least_pages`` different texts of the host's pages have it; copies of a page count as one."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/]*://(?:[^/@]*@)?([^/:?#]*)", 1))
-    parsed = pages.select("page_id", "url", F.xxhash64(host).alias("host"), F.arrow_udf(
+    site = F.xxhash64(host).alias("host")
+    crowded = pages.groupBy(site).agg(F.count("*").alias("n")).filter(F.col("n") > HOST_PAGES).collect()
+    groups = {row["host"]: -(-row["n"] // HOST_PAGES) for row in crowded}
+    parsed = pages.select("page_id", "url", site, F.arrow_udf(
         _parse, "blocks array<string>, doubtful array<boolean>")(F.coalesce("html", F.lit(""))).alias("found")).select(
         "page_id", "url", "host", "found.*").withColumn("page", F.xxhash64("host", F.array_join("blocks", "\n")))
     suffixes = parsed.select("host", "page", F.array_join("blocks", "\n").alias("text")).mapInArrow(
-        lambda b: _suffixes(b, least_words), "key long, page long")
+        lambda b: _suffixes(b, least_words, groups), "key long, page long, suffixes binary")
     repeated = suffixes.repartition("key").sortWithinPartitions("key", "page").mapInArrow(
-        lambda b: _repeated(b, least_pages), "key long, page long")
+        lambda b: _repeated(b, least_pages), "page long, repeated array<long>")
     # Written first, so that its size is known and a small table is not joined by shuffling all texts.
-    common = written(repeated.groupBy("page").agg(F.collect_list("key").alias("repeated")), "passages")
+    common = written(repeated.groupBy("page").agg(F.flatten(F.collect_list("repeated")).alias("repeated")), "passages")
     cleaned = F.arrow_udf(lambda *columns: _unique(*columns, least_words), "array<string>")
     columns, in_doubt = ["page_id", "url", "blocks"], F.exists("doubtful", lambda d: d)
     # Only pages with text in doubt can lose any, so the others are not shuffled.
-    rest = parsed.filter(in_doubt).join(common, "page", "left").withColumn("blocks", cleaned("blocks", "doubtful", "host", "repeated"))
+    rest = parsed.filter(in_doubt).join(common, "page", "left").withColumn("blocks", cleaned("blocks", "doubtful", "repeated"))
     return parsed.filter(~in_doubt).select(*columns).unionByName(rest.select(*columns))
 
 
 def _parse(pages: pa.Array) -> pa.Array:
+    parts = [_parsed(pages.slice(at, PARSED)) for at in range(0, max(len(pages), 1), PARSED)]
+    return pa.concat_arrays(parts)
+
+
+def _parsed(pages: pa.Array) -> pa.Array:
     found = [page_blocks(page.as_py() or "") for page in pages]
     return pa.StructArray.from_arrays([pa.array([[text for text, _ in page] for page in found], pa.list_(pa.string())),
                                        pa.array([[doubt for _, doubt in page] for page in found], pa.list_(pa.bool_()))],
@@ -170,45 +188,73 @@ def _named(names: str, article: int) -> int:
     return nature
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The first ``words`` words of each suffix of a page, each once, as a hash that differs between hosts."""
-    for batch in batches:
-        hashes, first = word_hashes(*text_bytes(batch["text"]), SPACED)
-        grams, starts = ngram_hashes(hashes, first, words)
-        host = batch["host"].to_numpy().view(np.uint64)
-        own = [np.unique(_on_host(grams[a:b], h)) for a, b, h in zip(starts[:-1], starts[1:], host, strict=True)]
-        rows = np.repeat(np.arange(len(own)), [len(g) for g in own])
-        yield pa.record_batch({"key": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64),
-                               "page": batch["page"].to_numpy()[rows]})
+def _suffixes(batches: Iterator[pa.RecordBatch], words: int, groups: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+    """The first ``words`` words of each suffix of a page, each once, as hashes.
 
-
-def _on_host(grams: np.ndarray, host: np.uint64) -> np.ndarray:
-    return mixed(grams ^ host)
+    Those of a page travel together, under a key made from its host. Hosts in ``groups`` have so many keys
+    instead of one, and equal suffixes have the same."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // READ)) + 1
+        for low, high in zip([0, *cuts], [*cuts, len(ends)], strict=True):
+            piece = batch.slice(low, high - low)
+            hashes, first = word_hashes(*text_bytes(piece["text"]), SPACED)
+            grams, starts = ngram_hashes(hashes, first, words)
+            rows = []
+            for host, page, start, end in zip(piece["host"].to_pylist(), piece["page"].to_pylist(), starts[:-1], starts[1:], strict=True):
+                own = grams[start:end]
+                group = (own >> np.uint64(48)) % np.uint64(groups.get(host, 1))
+                rows += [((host + int(g)) % (1 << 64), page, _packed(own[group == g])) for g in np.unique(group)]
+            key, page, packed = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.record_batch({"key": np.array(key, np.uint64).view(np.int64), "page": pa.array(page, pa.int64()),
+                                   "suffixes": pa.array(packed, pa.binary())})
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """The compared part of hashes, in order and each once. Of ordered numbers the upper digits hardly differ, so that
+    their differences take little more than a byte."""
+    ordered = np.unique(hashes & _COMPARED)
+    upper = np.diff(ordered >> np.uint64(32), prepend=np.uint64(0)).astype(np.uint16)
+    return zlib.compress(upper.tobytes(), 1) + ordered.astype(np.uint32).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    upper = zlib.decompressobj()
+    steps = np.frombuffer(upper.decompress(packed), np.uint16)
+    return (np.cumsum(steps, dtype=np.uint64) << np.uint64(32)) | np.frombuffer(upper.unused_data, np.uint32)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Of ordered suffixes, those that begin alike on ``least`` pages or more, once for each page."""
+    """For each page, its suffixes that begin alike on ``least`` pages or more. Copies of a page count as one."""
     for table in whole_keys(batches):
         key, page = table["key"].to_numpy(), table["page"].to_numpy()
-        new_key = np.ones(len(key), bool)
-        new_key[1:] = key[1:] != key[:-1]
-        new = new_key.copy()
-        new[1:] |= page[1:] != page[:-1]
-        pages = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_key))
-        chosen = new & (pages[np.cumsum(new_key) - 1] >= least)
-        yield pa.record_batch({"key": key[chosen], "page": page[chosen]})
-
-
-def _unique(blocks: pa.Array, doubtful: pa.Array, host: pa.Array, repeated: pa.Array, words: int) -> pa.Array:
+        new_key = np.diff(key, prepend=key[:1] - 1) != 0
+        kept = np.flatnonzero(new_key | (np.diff(page, prepend=page[:1]) != 0))
+        pages, found = [], []
+        for rows in np.split(kept, np.flatnonzero(new_key[kept])[1:]):
+            if len(rows) < least:
+                continue
+            suffixes = [_unpacked(packed.as_py()) for packed in table["suffixes"].take(pa.array(rows))]
+            values, counts = np.unique(np.concatenate(suffixes), return_counts=True)
+            common = values[counts >= least]
+            for row, own in zip(rows, suffixes, strict=True) if len(common) else ():
+                # Both are in order, so that a search per suffix does, however many are common.
+                own = own[common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own]
+                if len(own):
+                    pages.append(page[row])
+                    found.append(own.view(np.int64))
+        yield pa.record_batch({"page": pa.array(pages, pa.int64()), "repeated": pa.array(found, pa.list_(pa.int64()))})
+
+
+def _unique(blocks: pa.Array, doubtful: pa.Array, repeated: pa.Array, words: int) -> pa.Array:
     """Blocks without the words in doubt that repeated passages cover."""
     out = []
-    for own, doubts, site, common in zip(blocks.to_pylist(), doubtful.to_pylist(), host.to_numpy().view(np.uint64),
-                                         repeated.to_pylist(), strict=True):
+    for own, doubts, common in zip(blocks.to_pylist(), doubtful.to_pylist(), repeated.to_pylist(), strict=True):
         if not common:
             out.append(own)
             continue
         hashes, first = word_hashes(*text_bytes(pa.array(["\n".join(own)], pa.string())), SPACED)
-        grams = _on_host(ngram_hashes(hashes, first, words)[0], site)
+        grams = ngram_hashes(hashes, first, words)[0] & _COMPARED
         covered = np.zeros(len(hashes) + words, bool)
         for at in np.flatnonzero(np.isin(grams.view(np.int64), np.array(common, np.int64))):
             covered[at:at + words] = True
