@@ -18,9 +18,9 @@ from rosterflow.plans.model import RosterModel
 from rosterflow.plans.validation import require_passed
 from rosterflow.sources import sinks
 
-# The cleaned rows are written in folders by period; other point-level datasets are written
-# sorted by period so that reads of one period prune by row-group statistics.
-PERIOD_FOLDERS = {"normalize_roster"}
+# Point-level datasets are written sorted by period so that reads of one period prune by row-group
+# statistics. The cleaned rows stay in the order of their files, which hold one week each: that spares
+# shuffling all of them.
 PERIOD_SORTED = {
     "points_weekly", "point_modality_weekly", "assignments_weekly", "service_points",
     "point_movements", "assignment_movements", "store_registry", "store_changes",
@@ -56,9 +56,7 @@ ROSTERS_SCHEMA = StructType([StructField("roster", StringType(), False), *RESULT
 def _write_one(model: RosterModel, name: str, run_root: str) -> tuple[str, str, int]:
     path = f"{run_root}/{name}"
     df = model.get(name)
-    if name in PERIOD_FOLDERS:
-        sinks.write_by_period(df, path)
-    elif name in PERIOD_SORTED:
+    if name in PERIOD_SORTED:
         sinks.write_sorted_by_period(df, path)
     else:
         sinks.write_table(df, path)

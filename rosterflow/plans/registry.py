@@ -35,8 +35,9 @@ def store_registry(roster: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy(*PERIOD, *STORE)
         .agg(
             *[F.max(a).alias(f"_row_{a}") for a in _STORE_ATTRS],
-            F.count_distinct(F.when(person, F.col("person"))).alias("people"),
-            F.count_distinct(F.when(person, F.col("route"))).alias("routes"),
+            # The staff of a store in a week is small, and sets need no copy of the rows for each count.
+            F.size(F.collect_set(F.when(person, F.col("person")))).cast("long").alias("people"),
+            F.size(F.collect_set(F.when(person, F.col("route")))).cast("long").alias("routes"),
             F.array_sort(F.collect_set(F.when(person, F.col("modality")))).alias("modalities"),
             F.array_sort(F.collect_set("store_state")).alias("states"),
         )

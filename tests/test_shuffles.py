@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from rosterflow.plans import people, points
+from rosterflow.plans import dimensions, people, points, rebuild, registry
 from rosterflow.plans.model import RosterModel
 
 
@@ -26,3 +26,17 @@ def test_workloads_of_people_need_one_shuffle(spark, data_root):
     rows = spark.createDataFrame(rows.limit(50).collect(), rows.schema)
     work = people.person_weekly(points.assignments_weekly(rows))
     assert work._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_a_rebuild_writes_cleaned_rows_without_shuffling_them(spark, data_root, scratch):
+    model = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001"))
+    rebuild.build_datasets(model, scratch, ["valid_sources", "normalize_roster"])
+    assert not any("period_order=" in file for file in model.get("normalize_roster").inputFiles())
+
+
+def test_counts_of_stores_copy_no_rows(spark, data_root):
+    model = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001"))
+    roster, weekly = model.get("dated_roster"), model.get("points_weekly")
+    # Of the clients' totals, only those of the staff still copy rows.
+    for counted, copies in ((registry.store_registry(roster, weekly), 0), (dimensions.client_totals(weekly, roster), 1)):
+        assert counted._jdf.queryExecution().executedPlan().toString().count("Expand ") == copies
