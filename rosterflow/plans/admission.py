@@ -120,8 +120,9 @@ def normalize_roster(cleaned: DataFrame, sources: DataFrame, *extra: str) -> Dat
 
     Rows are matched to admitted manifest rows by ``source_path``, so a file registered twice
     doubles its rows (the duplicate check reports it). Period columns come from the row itself.
+    The files are few, so their paths go to the rows: these are never shuffled by file.
     """
-    return cleaned.join(sources.select("source_path"), "source_path").select(*ROSTER_COLUMNS, *extra)
+    return cleaned.join(F.broadcast(sources.select("source_path")), "source_path").select(*ROSTER_COLUMNS, *extra)
 
 
 def cleaned_rows(raw: DataFrame, config: ModelConfig = ModelConfig(), extra: tuple[str, ...] = ()) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from rosterflow.plans import dimensions, people, points, rebuild, registry
 from rosterflow.plans.model import RosterModel
+from rosterflow.sources import sinks
+from rosterflow.sources.upkeep import KeptTables
 
 
 def test_cleaned_rows_are_written_in_the_order_of_their_files(spark, data_root, scratch):
@@ -40,3 +44,22 @@ def test_counts_of_stores_copy_no_rows(spark, data_root):
     # Of the clients' totals, only those of the staff still copy rows.
     for counted, copies in ((registry.store_registry(roster, weekly), 0), (dimensions.client_totals(weekly, roster), 1)):
         assert counted._jdf.queryExecution().executedPlan().toString().count("Expand ") == copies
+
+
+def test_kept_rows_are_read_in_small_tasks(spark, scratch):
+    tables, own = KeptTables(spark, scratch), {key: spark.conf.get(key, None) for key in sinks.SMALL_TASKS}
+    rows = spark.range(4_000_000, numPartitions=1).withColumn("input", F.lit("a"))
+    kept = tables.table("rows", lambda: rows, "input", {"a": "1"}, None)
+    tasks = tables.table("tasks", lambda: kept.groupBy(F.spark_partition_id().alias("task"), "input").count(), "input", {"a": "1"})
+    assert tasks.agg(F.sum("count"), F.max("count") < 3_000_000).first()[:] == (4_000_000, True)
+    assert own == {key: spark.conf.get(key, None) for key in sinks.SMALL_TASKS}
+
+
+def test_rows_of_a_roster_are_not_shuffled_by_file(spark, data_root):
+    given = RosterModel.from_path(spark, os.path.join(data_root, "sf0.001"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # as if there were very many files
+        assert "Exchange hashpartitioning" not in given.get("normalize_roster")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
