@@ -63,7 +63,8 @@ def load_sheets(spark: SparkSession, delivery: str, target: str) -> DataFrame:
         return _table(spark, target, "file_manifest").limit(0)
     now = F.current_timestamp().cast("timestamp_ntz")
     first_id = _table(spark, target, "snapshot_rows").agg(F.coalesce(F.max("id") + 1, F.lit(1))).first()[0]
-    rows = lines.join(new.select("source_path", "file_hash"), "source_path").withColumns(
+    # The sheets are few, so that their names go to the lines, which are never shuffled.
+    rows = lines.join(F.broadcast(new.select("source_path", "file_hash")), "source_path").withColumns(
         {"id": F.monotonically_increasing_id() + first_id, **_origin(), "loaded_at": now})
     _append(rows, target, "snapshot_rows", run)
     issues = new.select("source_path", F.inline(F.array(
