@@ -58,6 +58,13 @@ def points_weekly(roster: DataFrame) -> DataFrame:
     )
 
 
+def point_values(points: DataFrame) -> DataFrame:
+    """What totals, checks and the growth bridge need of each of the ``points_weekly``. Without the texts and lists,
+    the points take a fraction of the time and space."""
+    return points.select(*PERIOD, *POINT, "frequency", "min_frequency", "max_frequency", "source_rows", "day_total_max",
+                         "day_total_sum", "region")
+
+
 def _keyed_person_rows(roster: DataFrame) -> DataFrame:
     return roster.filter(
         (F.col("row_type") == PERSON_ROW)

@@ -63,3 +63,10 @@ def test_rows_of_a_roster_are_not_shuffled_by_file(spark, data_root):
         assert "Exchange hashpartitioning" not in given.get("normalize_roster")._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_the_gate_writes_points_without_texts_and_lists(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    gate = RosterModel.from_path(spark, folder, fact_dir=scratch).get("model_validation").collect()
+    assert glob.glob(f"{scratch}/*/point_values") and not glob.glob(f"{scratch}/*/points_weekly")
+    assert gate == RosterModel.from_path(spark, folder).get("model_validation").collect()
